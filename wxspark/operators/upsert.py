@@ -39,29 +39,71 @@ def last_arrivals(readings: DataFrame) -> DataFrame:
     return keyed(readings).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def merge_rows(existing: DataFrame, readings: DataFrame, next_id: Column) -> DataFrame:
+def merge_rows(
+    existing: DataFrame,
+    readings: DataFrame,
+    next_id: Column,
+    key_ids: DataFrame | None = None,
+    seq_ids: DataFrame | None = None,
+) -> DataFrame:
     """The stored rows after applying a batch of readings.
 
     ``existing`` holds the stored rows that the batch can touch (the whole table
     or its touched partitions); ``next_id`` is one more than the largest id ever
-    stored. Returns one row per resulting stored row, in table columns.
+    stored. ``key_ids`` (key, ``new_id``) and ``seq_ids`` (seq, ``new_id``) may
+    fix the ids of inserted keyed and untimed rows instead. Returns one row per
+    resulting stored row, in table columns.
     """
     winners = last_arrivals(readings).select(
         *KEY, F.col("seq").alias("_seq"), *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS]
     )
+    if key_ids is not None:
+        winners = winners.join(key_ids, KEY, "left")
+    else:
+        winners = winners.withColumn("new_id", next_id + F.col("_seq"))
     joined = existing.select(*OBSERVATION_COLUMNS).join(winners, KEY, "full_outer")
     has_new = F.col("_seq").isNotNull()
     merged = joined.select(
-        F.coalesce(F.col("id"), next_id + F.col("_seq")).alias("id"),
+        F.coalesce(F.col("id"), F.col("new_id")).alias("id"),
         *[
             F.when(has_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c not in KEY else F.col(c)
             for c in OBSERVATION_COLUMNS[1:]
         ],
     )
-    inserted = untimed(readings).select((next_id + F.col("seq")).alias("id"), *OBSERVATION_COLUMNS[1:])
+    fresh = untimed(readings)
+    if seq_ids is not None:
+        inserted = fresh.join(seq_ids, "seq").select(F.col("new_id").alias("id"), *OBSERVATION_COLUMNS[1:])
+    else:
+        inserted = fresh.select((next_id + F.col("seq")).alias("id"), *OBSERVATION_COLUMNS[1:])
     return merged.unionByName(inserted)
 
 
+def run_ids(existing_keys: DataFrame, readings: DataFrame, run: str, last_id: int) -> tuple[DataFrame, DataFrame]:
+    """Ids that applying the batch as consecutive runs (ordered by ``run``) would give to inserted rows.
+
+    Run by run, each upsert numbers its inserts from the largest id so far:
+    a key first inserted in run h gets ``M(h) + 1 + s`` with s its last seq in
+    that run, an untimed reading ``M(h) + 1 + seq``, and ``M(h+1) = M(h) + 1 +``
+    the largest such s of run h. ``M`` is a running sum over the runs, one row
+    per run. Returns (key, new_id) and (seq, new_id).
+    """
+    from pyspark.sql import Window
+
+    stored = existing_keys.filter(F.col("observed_at").isNotNull()).select(*KEY).distinct()
+    new = keyed(readings).join(stored, KEY, "left_anti")
+    first = new.groupBy(*KEY).agg(F.min(run).alias("_h"))
+    at_first = new.join(first, KEY).filter(F.col(run) == F.col("_h"))
+    key_seq = at_first.groupBy(*KEY, "_h").agg(F.max("seq").alias("_s"))
+    lone = untimed(readings).select(F.col("seq"), F.col(run).alias("_h"), F.col("seq").alias("_s"))
+    inserts = key_seq.select("_h", "_s").unionByName(lone.select("_h", "_s"))
+    per_run = inserts.groupBy("_h").agg(F.max("_s").alias("_m"))
+    before = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    base = per_run.select("_h", (F.lit(last_id) + F.coalesce(F.sum(F.col("_m") + 1).over(before), F.lit(0))).alias("_base"))
+    key_ids = key_seq.join(base, "_h").select(*KEY, (F.col("_base") + 1 + F.col("_s")).alias("new_id"))
+    seq_ids = lone.join(base, "_h").select("seq", (F.col("_base") + 1 + F.col("_s")).alias("new_id"))
+    return key_ids, seq_ids
+
+
 def classify_rows(existing_keys: DataFrame, readings: DataFrame) -> DataFrame:
     """For each reading: will it insert or update, and does a later reading of its key supersede it?
 

@@ -98,6 +98,40 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.read_table(spark, path)
 
 
+def replay_hourly_loads(spark: SparkSession, table_path: str, payloads: DataFrame, load_id: str) -> int:
+    """Apply landed current payloads as the hourly schedule does: one upsert per landing hour, in order.
+
+    Consecutive upserts in arrival order leave the same rows as one upsert of
+    all of them, because the last arrival of a key wins either way. So the
+    hours are applied in one pass, and only the ids are worked out run by run
+    (see ``upsert.run_ids``), exactly as the hourly runs would number them.
+    Rerunning an hour upserts the same rows again and changes nothing.
+    """
+    use_utc(spark)
+    readings = current_readings(payloads).withColumn("_hour", F.date_trunc("hour", F.col("fetched_at")))
+    staged = stage(readings, "hourly-readings")
+    obs.ensure_table(spark, table_path)
+    processed = staged.select("seq").distinct().count()
+    if processed == 0:
+        return 0
+    touched = obs.touched_partitions(staged)
+    last = obs.max_id(spark, table_path)
+    stored = obs.read_with_partition(spark, table_path).filter(F.col(obs.PART).isin(*touched))
+    stored = stored.select(*obs.OBSERVATION_COLUMNS)
+    key_ids, seq_ids = up.run_ids(stored.select(*up.KEY), staged, "_hour", last)
+    merged = up.merge_rows(stored, staged.drop("_hour"), F.lit(last + 1), key_ids, seq_ids)
+    obs.write_rows(merged, table_path, load_id)
+    return processed
+
+
+def ingest_hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after replaying the hourly load over every landing hour of current payloads."""
+    use_utc(spark)
+    path = _table_from(spark, data_dir, "observations")
+    replay_hourly_loads(spark, path, read_table(spark, data_dir, "current_payloads"), "hourly")
+    return obs.read_table(spark, path)
+
+
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the incoming reading batch into the stored table and return the table."""
     use_utc(spark)
