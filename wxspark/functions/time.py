@@ -63,4 +63,4 @@ def local_hour(instant: Column, zone: Column) -> Column:
 
 def hour_slots(start: Column, end: Column) -> Column:
     """Hourly instants from start through end, both included, in elapsed hours."""
-    return F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))
+    return F.sequence(start, end, F.make_dt_interval(F.lit(0), F.lit(1)))

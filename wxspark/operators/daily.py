@@ -30,7 +30,7 @@ def assign_days(scan: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
 
     def inside(day):
         start = tm.local_midnight(day, z)
-        return (F.col("fetched_at") >= start + rp.HOUR) & (F.col("fetched_at") < start + rp.DAY_HOURS)
+        return (F.col("fetched_at") >= start + rp.hours(1)) & (F.col("fetched_at") < start + rp.hours(24))
 
     d1 = F.date_sub(F.col("_d0"), 1)
     rows = rows.withColumn("day", F.when(inside(F.col("_d0")), F.col("_d0")).when(inside(d1), d1))

@@ -20,8 +20,10 @@ from wxspark.functions import json_values as jv
 from wxspark.functions import time as tm
 from wxspark.schema import MEASURES, REPORT_COLUMNS
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-DAY_HOURS = F.expr("INTERVAL 24 HOURS")
+
+def hours(n: int) -> Column:
+    """An elapsed-time interval of ``n`` hours."""
+    return F.make_dt_interval(F.lit(0), F.lit(n))
 
 
 def not_blank(name: Column) -> Column:
@@ -65,11 +67,11 @@ def oldest_first_rank(top: DataFrame, keys: list[str], rank: str = "rank") -> Da
 def day_window(day: Column, zone: Column, now: Column) -> dict[str, Column]:
     """The window of a report day: local midnight, 24 elapsed hours, from 01:00, cut at ``now`` today."""
     day_start = tm.local_midnight(day, zone)
-    day_end = day_start + DAY_HOURS
-    window_start = day_start + HOUR
+    day_end = day_start + hours(24)
+    window_start = day_start + hours(1)
     today = F.to_date(tm.local_time(now, zone))
     end = F.when(day == today, F.least(now, day_end)).otherwise(day_end)
-    window_end = F.when(end <= window_start, F.least(day_end, window_start + HOUR)).otherwise(end)
+    window_end = F.when(end <= window_start, F.least(day_end, window_start + hours(1))).otherwise(end)
     return {"day_start": day_start, "day_end": day_end, "window_start": window_start, "window_end": window_end}
 
 
@@ -127,9 +129,9 @@ def hourly_grid(rollup: DataFrame, axis: DataFrame, keys: list[str], zone: str =
 
 def hourly_coverage(bucketed: DataFrame, axis: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct hours with any reading, across locations, against the number of slots."""
-    hours = bucketed.groupBy(*keys).agg(F.count_distinct("hour_ts").alias("hours_with_data"))
+    with_data = bucketed.groupBy(*keys).agg(F.count_distinct("hour_ts").alias("hours_with_data"))
     slots = axis.groupBy(*keys).agg(F.count(F.lit(1)).alias("slots"))
-    return hours.join(slots, keys).select(*keys, "hours_with_data", "slots")
+    return with_data.join(slots, keys).select(*keys, "hours_with_data", "slots")
 
 
 def temperature_range(grid: DataFrame, keys: list[str]) -> DataFrame:
