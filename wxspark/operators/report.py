@@ -37,7 +37,11 @@ def latest_first(*extra: str) -> list[Column]:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small."""
+    """Hint a broadcast only after checking the side really is small.
+
+    The side is cached while it is counted, so the check does not compute it twice.
+    """
+    df = df.cache()
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

@@ -144,9 +144,11 @@ def plan_requests(scan: DataFrame, requests: DataFrame) -> RequestPlan:
         "_has", F.coalesce(F.when(F.col("row_limit").isNotNull(), F.col("_has_cap")).otherwise(F.col("_has_all")), F.lit(False))
     )
     day = F.coalesce(F.col("day"), F.to_date(tm.local_time(F.col("_last"), F.col("zone"))))
-    facts = facts.withColumn("day", day)
+    facts = facts.withColumn("day", day).cache()
     bounds = rp.day_window(F.col("day"), F.col("zone"), F.col("now"))
-    windows = facts.filter(F.col("day").isNotNull()).select("request_id", "day", "zone", *[b.alias(n) for n, b in bounds.items()])
+    windows = facts.filter(F.col("day").isNotNull()).select(
+        "request_id", "day", "zone", *[b.alias(n) for n, b in bounds.items()]
+    ).cache()
     return RequestPlan(windows=windows, facts=facts, cap=cap)
 
 

@@ -152,3 +152,19 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str, accuracy:
         F.count(F.lit(1)).alias("readings"), q.alias("_q")
     )
     return out.select("location_name", "day", "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p10", "p50", "p90"])])
+
+
+# Reference SQL (DuckDB, tables as views) for queries whose result SQL states directly.
+LOCATION_FRESHNESS_SQL = """
+SELECT l.location_id, l.name, CAST(count(o.id) AS BIGINT) AS readings,
+       max(o.fetched_at) AS last_fetched_at, max(o.observed_at) AS last_observed_at
+FROM locations l LEFT JOIN observations o ON o.location_name = l.name
+GROUP BY l.location_id, l.name
+"""
+
+APPROX_DAILY_LOCATION_READINGS_SQL = """
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT location_name) AS DOUBLE) AS locations,
+       count(*) AS readings
+FROM observations
+GROUP BY 1
+"""

@@ -287,3 +287,50 @@ def daily_precip_profiles(spark: SparkSession, data_dir: str, tz: str = DEFAULT_
 def dry_days(spark: SparkSession, data_dir: str, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Whether every location's report window saw no positive precipitation, per local day."""
     return daily.dry_days(_scan(spark, data_dir), _zone(spark, tz))
+
+
+# Reference SQL (DuckDB, tables as views) for queries whose result SQL states directly.
+RECENT_OBSERVATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY fetched_at DESC, id DESC) AS INTEGER) AS rank,
+       id, fetched_at, observed_at, location_name, region, country,
+       CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+       CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
+       CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c,
+       CASE WHEN isnan(wind_kph) THEN NULL ELSE wind_kph END AS wind_kph,
+       humidity,
+       CASE WHEN isnan(pressure_mb) THEN NULL ELSE pressure_mb END AS pressure_mb,
+       CASE WHEN isnan(precip_mm) THEN NULL ELSE precip_mm END AS precip_mm,
+       condition_text
+FROM observations
+ORDER BY fetched_at DESC, id DESC
+LIMIT 500
+"""
+
+LATEST_PER_LOCATION_SQL = """
+SELECT location_name, id, fetched_at, observed_at,
+       CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c, humidity,
+       CASE WHEN isnan(wind_kph) THEN NULL ELSE wind_kph END AS wind_kph,
+       CASE WHEN isnan(pressure_mb) THEN NULL ELSE pressure_mb END AS pressure_mb,
+       CASE WHEN isnan(precip_mm) THEN NULL ELSE precip_mm END AS precip_mm,
+       condition_text,
+       CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+       CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_name ORDER BY fetched_at DESC, id DESC) AS rn
+  FROM observations
+) WHERE rn = 1
+"""
+
+FILTER_LOCATION_SQL = """
+SELECT id, fetched_at, observed_at, location_name, region, country,
+       CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+       CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
+       CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c,
+       CASE WHEN isnan(wind_kph) THEN NULL ELSE wind_kph END AS wind_kph,
+       humidity,
+       CASE WHEN isnan(pressure_mb) THEN NULL ELSE pressure_mb END AS pressure_mb,
+       CASE WHEN isnan(precip_mm) THEN NULL ELSE precip_mm END AS precip_mm,
+       condition_text
+FROM observations
+WHERE location_name = 'Marrow Quay'
+"""

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from wxspark.functions import json_values as jv
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read from few files over every core before CPU-heavy JSON parsing.
+
+    Large landings already arrive in many partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_payloads(df: DataFrame, body: str = "body", out: str = "payload") -> DataFrame:
     """Add the parsed body as a variant (NULL when invalid) and a ``valid`` flag."""
     return df.withColumn("valid", jv.is_json_object(F.col(body))).withColumn(
@@ -23,6 +32,7 @@ def parse_payloads(df: DataFrame, body: str = "body", out: str = "payload") -> D
 
 def valid_payloads(df: DataFrame, body: str = "body", out: str = "payload") -> DataFrame:
     """Only the rows whose body is a valid JSON object, with the parsed ``payload``."""
+    df = spread(df)
     return df.filter(jv.is_json_object(F.col(body))).withColumn(out, F.try_parse_json(F.col(body)))
 
 
