@@ -19,6 +19,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large landings already arrive in many partitions and are left as they are.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxspark.operators.readings import cleaned_current
 from wxspark.schema import MEASURES
+from wxspark.sources.staging import stage
 from wxspark.streaming.ingest import CURRENT_LANDING_SCHEMA, read_landing
 
 # Partitions of the latest-reading table, so a batch rewrites only the buckets it changed.
@@ -29,7 +30,7 @@ def _merge_into(result_path: str, keys: list[str], partition: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = stage(batch, f"rollup-batch-{batch_id}")
         out = batch
         if _exists(spark, result_path):
             touched = [r[0] for r in batch.select(partition).distinct().collect()]
@@ -41,7 +42,6 @@ def _merge_into(result_path: str, keys: list[str], partition: str):
             .partitionBy(partition)
             .parquet(result_path)
         )
-        batch.unpersist()
 
     return handle
 
