@@ -175,10 +175,13 @@ def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report table for every request, as (request_id, table, row as JSON).
 
-    The window rows feed every table, so they are cached once.
+    The window rows, their hour buckets and the grid feed every table, so they
+    are cached once (all are small next to the table they come from).
     """
     r = _reports(spark, data_dir)
     r.rows.cache()
+    r.bucketed.cache()
+    r.grid.cache()
     parts = []
     for name, df in r.tables().items():
         cols = [c for c in df.columns if c != "request_id"]
