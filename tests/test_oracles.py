@@ -34,7 +34,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_query_matches_reference_sql(spark, data_root, name, sf):
+def test_query_matches_check_sql(spark, data_root, name, sf):
     data = os.path.join(data_root, sf)
     got = JOBS[name](spark, data).toPandas()
     con = duckdb.connect()

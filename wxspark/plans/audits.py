@@ -154,7 +154,7 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str, accuracy:
     return out.select("location_name", "day", "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p10", "p50", "p90"])])
 
 
-# Reference SQL (DuckDB, tables as views) for queries whose result SQL states directly.
+# Check SQL (DuckDB, tables as views) stating the result of queries that SQL can state directly.
 LOCATION_FRESHNESS_SQL = """
 SELECT l.location_id, l.name, CAST(count(o.id) AS BIGINT) AS readings,
        max(o.fetched_at) AS last_fetched_at, max(o.observed_at) AS last_observed_at

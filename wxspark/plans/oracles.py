@@ -1,4 +1,4 @@
-"""Reference SQL by query name, for checking queries against DuckDB over the same tables."""
+"""Check SQL by query name, for comparing queries with DuckDB over the same tables."""
 
 from wxspark.plans.audits import LOCATION_FRESHNESS_SQL
 from wxspark.plans.reports import FILTER_LOCATION_SQL, LATEST_PER_LOCATION_SQL, RECENT_OBSERVATIONS_SQL

@@ -292,7 +292,7 @@ def dry_days(spark: SparkSession, data_dir: str, tz: str = DEFAULT_ZONE) -> Data
     return daily.dry_days(_scan(spark, data_dir), _zone(spark, tz))
 
 
-# Reference SQL (DuckDB, tables as views) for queries whose result SQL states directly.
+# Check SQL (DuckDB, tables as views) stating the result of queries that SQL can state directly.
 RECENT_OBSERVATIONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY fetched_at DESC, id DESC) AS INTEGER) AS rank,
        id, fetched_at, observed_at, location_name, region, country,
