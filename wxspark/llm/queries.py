@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.llm import licenses, pieces, quality
+from wxspark.llm import language as lang_id
+from wxspark.llm import licenses, pieces, quality, url_rules
 from wxspark.sources.tables import read_table
 
 
@@ -28,3 +29,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licenses that it names or quotes."""
     return licenses.label_documents(read_table(spark, data_dir, "documents"))
+
+
+def language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the language of every document, learned from labelled documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = lang_id.held_out(F.col("doc_id"))
+    found = lang_id.identify(docs, lang_id.learn_samples(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Host and path rules that are decided by hand.
+LISTED = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL.
+
+    URLs end in the number of the document that they show. A page is labelled
+    ``block`` where that document is of poor quality or toxic, ``allow`` where it is neither.
+    """
+    pages, labels = read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    verdicts = labels.select("doc_id", F.when(bad, "block").otherwise("allow").alias("verdict"))
+    number = F.try_to_number(F.regexp_extract("url", r"/([0-9]{1,18})(?:[/.?#]|$)", 1), F.lit("9" * 18)).cast("long")
+    labelled = pages.select("url", number.alias("doc_id")).join(verdicts, "doc_id").select("url", "verdict")
+    listed = spark.createDataFrame(LISTED, "verdict string, host string, path string")
+    return url_rules.judge(pages, listed, labelled)
