@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.llm import language as lang_id
-from wxspark.llm import licenses, pieces, quality, url_rules
+from wxspark.llm import licenses, pieces, quality, set_join, url_rules
 from wxspark.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = pages.select("url", number.alias("doc_id")).join(verdicts, "doc_id").select("url", "verdict")
     listed = spark.createDataFrame(LISTED, "verdict string, host string, path string")
     return url_rules.judge(pages, listed, labelled)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return set_join.similar_groups(read_table(spark, data_dir, "documents"), size=3, percent=90)

@@ -45,10 +45,11 @@ def _reach_roots(nodes: DataFrame) -> DataFrame:
     left = above.where("up is not null").count()
     while left:
         upper = above.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("up2"), F.col("root").alias("root2"), F.col("score").alias("score2"), F.col("length").alias("length2"))
-        joined = above.join(upper, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("n")), "left")
-        above = joined.select(
-            "tree", "node", F.col("up2").alias("up"), F.coalesce("root2", "root").alias("root"),
-            (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"), (F.col("length") + F.coalesce("length2", F.lit(0))).alias("length")).checkpoint()
+        on_way = above.where("up is not null").join(upper, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("n")))
+        higher = on_way.select(
+            "tree", "node", F.col("up2").alias("up"), F.col("root2").alias("root"),
+            (F.col("score") + F.col("score2")).alias("score"), (F.col("length") + F.col("length2")).alias("length"))
+        above = above.where("up is null").unionByName(higher).checkpoint()
         before, left = left, above.where("up is not null").count()
         if left == before:  # only circles are left
             break

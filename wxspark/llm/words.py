@@ -48,7 +48,7 @@ class Words:
     first: int
     row: np.ndarray  # where each row's words begin in the arrays below; one more at the end
     hash: np.ndarray
-    start: np.ndarray  # byte where each word begins, counted from its text's first
+    start: np.ndarray  # character where each word begins, counted in its text from 0
     end: np.ndarray
     newline: np.ndarray  # whether a line ends between the word before and this one, or a text begins
 
@@ -89,8 +89,10 @@ def _split(first: int, at: np.ndarray, block: np.ndarray) -> Words:
     newline = np.ones(len(starts), bool)
     newline[1:] = lines[starts[1:]] > lines[starts[:-1]]
     newline[row[:-1][row[:-1] < len(starts)]] = True
-    base = np.repeat(at[:-1], np.diff(row))
-    return Words(first, row, hashes, starts - base, ends - base, newline)
+    chars = np.zeros(size + 1, np.int64)  # characters before each byte
+    np.cumsum((block & 0xC0) != 0x80, out=chars[1:])
+    base = np.repeat(chars[at[:-1]], np.diff(row))
+    return Words(first, row, hashes, chars[starts] - base, chars[ends] - base, newline)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
