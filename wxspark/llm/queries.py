@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.llm import language as lang_id
-from wxspark.llm import licenses, pieces, quality, set_join, url_rules
+from wxspark.llm import benchmark_leaks, licenses, pieces, quality, repeats, set_join, toxicity, url_rules
 from wxspark.sources.tables import read_table
 
 
@@ -61,3 +61,21 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     return set_join.similar_groups(read_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, learned from labelled documents outside the held-out fold."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = lang_id.held_out(F.col("doc_id"))
+    scored = toxicity.score(docs, toxicity.learn(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of documents that an earlier document, or the same one, already holds."""
+    return repeats.find_repeats(read_table(spark, data_dir, "documents"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that documents hold, edited copies included."""
+    return benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -21,6 +21,8 @@ _BYTE = np.random.default_rng(20240607).integers(1, 1 << 64, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
+_MARK = np.ones(256, bool)  # white space and all other ASCII characters but letters and digits
+_MARK[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -53,8 +55,11 @@ class Words:
     newline: np.ndarray  # whether a line ends between the word before and this one, or a text begins
 
 
-def split_words(texts: pa.Array) -> Iterator[Words]:
-    """The words ``[^\\x20\\x09-\\x0D]+`` of each text, in blocks of rows; null texts have none."""
+def split_words(texts: pa.Array, marks: bool = True) -> Iterator[Words]:
+    """The words ``[^\\x20\\x09-\\x0D]+`` of each text, in blocks of rows; null texts have none.
+
+    Without ``marks``, ASCII punctuation separates words too.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -65,13 +70,13 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
         at = offsets[first:last + 1] - offsets[first]
         block = data[offsets[first]:offsets[last]]
-        yield _split(first, at, block)
+        yield _split(first, at, block, _BLANK if marks else _MARK)
         first = last
 
 
-def _split(first: int, at: np.ndarray, block: np.ndarray) -> Words:
+def _split(first: int, at: np.ndarray, block: np.ndarray, blank: np.ndarray) -> Words:
     size = len(block)
-    inside = ~_BLANK[block]
+    inside = ~blank[block]
     after = np.zeros(size + 1, bool)  # whether the byte before belongs to the same word
     after[1:] = inside
     after[at] = False
