@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxspark.llm.words import shingles, split_words
+from wxspark.llm.words import Words, shingles, split_words
 
 SEED = 3
 #: Seeds that are looked for at once (8 MB on each executor); more items take more passes over the texts.
@@ -61,7 +61,7 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str, min_words: int) ->
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Benchmark items in training texts: one row per place where a text holds an item.
+    """Benchmark items in training texts: one row per part of a text that holds an item.
 
     Columns: ``id_col``, ``item_id_col``, score (0 to 1: equal words less changes,
     by the item's number of words), begin and end (characters of the text).
@@ -106,46 +106,39 @@ def _rare_seeds(rows: DataFrame, items: list[tuple[int, np.ndarray]]) -> list[np
 
 
 def _scan(rows: DataFrame, items: list[tuple[int, np.ndarray]], min_score: float) -> DataFrame:
-    spark = rows.sparkSession
     rare = _rare_seeds(rows, items)
-    seeds = np.unique(np.concatenate(rare))
-    shared = spark.sparkContext.broadcast(seeds)
+    seeds, holders = np.concatenate(rare), np.repeat(np.arange(len(items)), [len(r) for r in rare])
+    order = np.argsort(seeds, kind="stable")
+    shared = rows.sparkSession.sparkContext.broadcast((seeds[order], holders[order], items))
     margin = max(len(words) for _, words in items)
 
-    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words around each group of seeds that stand close to each other."""
+    def held(words: Words) -> Iterator[tuple[int, int, float, int, int]]:
+        """Row, item, score, begin and end of each item held by a block's texts."""
+        seeds, holders, items = shared.value
+        grams = shingles(words.hash, SEED) if len(words.hash) >= SEED else np.zeros(0, np.uint64)
+        places = np.flatnonzero(_member(seeds, grams)[0])
+        row = np.searchsorted(words.row, places, "right") - 1
+        inside = places + SEED <= words.row[row + 1]
+        places, row = places[inside], row[inside]
+        # Seeds that stand close to each other are aligned together.
+        apart = np.flatnonzero((np.diff(places) > margin) | (np.diff(row) > 0)) + 1
+        for hits in np.split(np.arange(len(places)), apart) if len(places) else []:
+            at, found = row[hits[0]], grams[places[hits]]
+            a = max(words.row[at], places[hits[0]] - margin)
+            b = min(words.row[at + 1], places[hits[-1]] + SEED + margin)
+            near = zip(np.searchsorted(seeds, found, "left"), np.searchsorted(seeds, found, "right"))
+            for i in sorted({int(h) for low, high in near for h in holders[low:high]}):
+                item, wanted = items[i]
+                score, begin, end = align(words.hash[a:b], wanted)
+                if score >= min_score * len(wanted):
+                    yield int(at), item, score / len(wanted), int(words.start[a + begin]), int(words.end[a + end - 1])
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc").to_pylist()
-            out: list[tuple] = []
-            for words in split_words(batch.column("text"), marks=False):
-                if len(words.hash) < SEED:
-                    continue
-                grams = shingles(words.hash, SEED)
-                places = np.flatnonzero(_member(shared.value, grams)[0])
-                row = np.searchsorted(words.row, places, "right") - 1
-                inside = places + SEED <= words.row[row + 1]
-                places, row = places[inside], row[inside]
-                apart = np.flatnonzero((np.diff(places) > margin) | (np.diff(row) > 0)) + 1
-                for hits, in_row in zip(np.split(places, apart), np.split(row, apart)):
-                    if len(hits):
-                        a, b = max(words.row[in_row[0]], hits[0] - margin), min(words.row[in_row[0] + 1], hits[-1] + SEED + margin)
-                        out.append((ids[words.first + in_row[0]], np.unique(grams[hits]).view(np.int64).tolist(), words.hash[a:b].tobytes(), words.start[a:b].astype("<i8").tobytes(), words.end[a:b].astype("<i8").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out) if out else [()] * 5, (pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()))], ["doc", "seeds", "words", "starts", "ends"])
-
-    near = rows.mapInArrow(regions, "doc long, seeds array<long>, words binary, starts binary, ends binary")
-    holders = spark.createDataFrame(
-        [(int(s), item, words.tobytes()) for (item, words), own in zip(items, rare) for s in own.view(np.int64)], "seed long, item long, wanted binary")
-    each = near.select(F.monotonically_increasing_id().alias("region"), "*").withColumn("seed", F.explode("seeds")).drop("seeds")
-    pairs = each.join(holders, "seed").dropDuplicates(["region", "item"])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                text, item = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["wanted"], np.uint64)
-                score, begin, end = align(text, item)
-                if score >= min_score * len(item):
-                    out.append((row["doc"], row["item"], score / len(item), int(np.frombuffer(row["starts"], "<i8")[begin]), int(np.frombuffer(row["ends"], "<i8")[end - 1])))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out) if out else [()] * 5, (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))], ["doc", "item", "score", "begin", "end"])
-
-    return pairs.mapInArrow(verify, "doc long, item long, score double, begin long, end long")
+            out = [(ids[w.first + at], *rest) for w in split_words(batch.column("text"), marks=False) for at, *rest in held(w)]
+            columns = zip(*out) if out else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), pa.float64() if i == 2 else pa.int64()) for i, c in enumerate(columns)], ["doc", "item", "score", "begin", "end"])
+
+    return rows.mapInArrow(convert, "doc long, item long, score double, begin long, end long")

@@ -77,7 +77,9 @@ def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", t
 
 @F.pandas_udf(StringType())
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(text: str, removed) -> str:
+    def cut(text: str | None, removed) -> str | None:
+        if removed is None:
+            return text
         kept, at = [], 0
         for span in sorted((s["begin"], s["end"]) for s in removed):
             kept.append(text[at:span[0]])
@@ -93,5 +95,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id",
     spans = found.groupBy(F.col(id_col).alias("at")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(spans, F.col("doc")[id_col] == F.col("at"), "left")
-    changed = joined.where("spans is not null").select(F.col("doc").withField(f"`{text_col}`", _without(F.col("doc")[text_col], F.col("spans"))).alias("doc"))
-    return joined.where("spans is null").select("doc").unionByName(changed).select("doc.*")
+    text = _without(F.col("doc")[text_col], F.col("spans"))
+    return joined.select(F.col("doc").withField(f"`{text_col}`", text).alias("doc")).select("doc.*")

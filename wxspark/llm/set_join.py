@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.llm.components import components
+from wxspark.llm.select_ids import select_ids
 from wxspark.llm.words import mix, shingles, split_words
 
 #: Elements are counted by this many groups of hashes. More groups tell their frequencies apart better; the join is exact with any number.
-GROUPS = 1 << 19
+GROUPS = 1 << 18
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -91,7 +92,7 @@ def _may_match(n: Column, place: Column, n2: Column, place2: Column, percent: in
 def _verify(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     pairs = pairs.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id"))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -99,7 +100,7 @@ def _verify(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataF
                 batch = whole.slice(start, 1000)
                 yield pa.RecordBatch.from_arrays([batch.column("id"), _arrays([*_sets(batch.column("text"), size)])], ["id", "found"])
 
-    sets = rows.join(needed, "id", "left_semi").mapInArrow(convert, "id long, found array<long>").checkpoint()
+    sets = select_ids(rows, needed, "id").mapInArrow(convert, "id long, found array<long>").checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("found").alias("y")), "b")
     both = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
     return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").distinct()
