@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.llm import benchmark_leaks, pieces, quality, repeats, set_join
+from wxspark.llm.select_ids import select_ids
 from wxspark.sources.staging import stage
 from wxspark.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by nearly equal five-word shingle sets, keep the one with the smallest id."""
     groups = set_join.similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return select_ids(docs, groups.where("doc_id <> component_id"), "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     leaks = benchmark_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return select_ids(docs, leaks, "doc_id", "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
