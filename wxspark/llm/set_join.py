@@ -28,6 +28,8 @@ from wxspark.llm.words import mix, shingles, split_words
 
 #: Elements are counted by this many groups of hashes. More groups tell their frequencies apart better; the join is exact with any number.
 GROUPS = 1 << 18
+#: Parts of the range of hashes for which each set's elements are counted.
+PARTS = 64
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -62,26 +64,27 @@ def count_groups(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _first_elements(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """id, n (set size), d1 and d2 (equal sets have equal ones), first (elements one of which a similar set must share)."""
+    """id, n (set size), d1 and d2 (equal sets have equal ones), first (elements one of which a similar set must share), profile (elements by part of the range of hashes)."""
     frequency = rows.sparkSession.sparkContext.broadcast(count_groups(rows, size))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                sizes, sums, others, firsts = [], [], [], []
+                sizes, sums, others, firsts, profiles = [], [], [], [], []
                 for found in _sets(batch.column("text"), size):
                     n = len(found)
                     order = np.lexsort((found, frequency.value[found & np.uint64(GROUPS - 1)]))
                     firsts.append(found[order[:n - -(-percent * n // 100) + 1]])
+                    profiles.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=PARTS).astype(np.int32))
                     sizes.append(n)
                     sums.append(found.sum(dtype=np.uint64))
                     others.append(np.bitwise_xor.reduce(mix(found)) if n else np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(sizes, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, others)), _arrays(firsts)],
-                    ["id", "n", "d1", "d2", "first"])
+                    [batch.column("id"), pa.array(sizes, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, others)), _arrays(firsts), pa.array(profiles, pa.list_(pa.int32()))],
+                    ["id", "n", "d1", "d2", "first", "profile"])
 
-    return rows.mapInArrow(convert, "id long, n long, d1 long, d2 long, first array<long>")
+    return rows.mapInArrow(convert, "id long, n long, d1 long, d2 long, first array<long>, profile array<int>")
 
 
 def _may_match(n: Column, place: Column, n2: Column, place2: Column, percent: int) -> Column:
@@ -89,9 +92,16 @@ def _may_match(n: Column, place: Column, n2: Column, place2: Column, percent: in
     return (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & ((100 + percent) * F.least(n - place, n2 - place2) >= percent * (n + n2))
 
 
-def _verify(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    pairs = pairs.checkpoint()
+def _verify(pairs: DataFrame, profiles: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    Two sets share no more elements than their profiles allow. That rules most
+    pairs out before whole sets are compared.
+    """
+    for side in "ab":
+        pairs = pairs.join(profiles.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}")), side)
+    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    pairs = pairs.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id"))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +130,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     parts = _first_elements(rows, size, percent).checkpoint()
     key = ["n", "d1", "d2"]
     same = parts.where("n > 0").groupBy(*key).agg(F.min("id").alias("class"))
-    parts = parts.join(same, key, "left").select("id", "n", F.coalesce("class", "id").alias("class"), F.when(F.col("id") == F.col("class"), F.col("first")).alias("first")).checkpoint()
+    parts = parts.join(same, key, "left").select("id", "n", F.coalesce("class", "id").alias("class"), *[F.when(F.col("id") == F.col("class"), F.col(c)).alias(c) for c in ("first", "profile")]).checkpoint()
+    profiles = parts.where("first is not null").select("class", "n", "profile")
 
     entries = parts.where("first is not null").select(F.col("class").alias("doc"), "n", F.posexplode("first").alias("place", "element"))
     hubs = entries.groupBy("element").agg(F.count("*").alias("shared"), F.min(F.struct("place", "doc", "n")).alias("hub")).where("shared > 1").select("element", "hub")
@@ -128,7 +139,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     hub = F.col("hub")
     pairs = shared.where((F.col("doc") != hub["doc"]) & _may_match(F.col("n"), F.col("place"), hub["n"], hub["place"], percent))
     pairs = pairs.select(F.least("doc", hub["doc"]).alias("a"), F.greatest("doc", hub["doc"]).alias("b")).distinct()
-    links = _verify(pairs, rows, size, percent).checkpoint()
+    links = _verify(pairs, profiles, rows, size, percent).checkpoint()
 
     joined = components(links)
     labelled = shared.select("element", "doc", "n", "place").join(joined, F.col("doc") == F.col("node"), "left")
@@ -141,7 +152,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
         (F.col("group") != F.col("group2")) & _may_match(F.col("n"), F.col("place"), F.col("n2"), F.col("place2"), percent))
     rest = rest.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
     rest = rest.join(pairs, ["a", "b"], "left_anti")
-    groups = components(links.unionByName(_verify(rest, rows, size, percent)))
+    groups = components(links.unionByName(_verify(rest, profiles, rows, size, percent)))
     return parts.join(groups, F.col("class") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "class").alias("component_id"))
 

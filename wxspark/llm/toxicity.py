@@ -179,7 +179,7 @@ class _Inputs(dict):
 def train(texts: list[str], toxic: list[bool], rounds: int = 12, seed: int = 7) -> Model | None:
     """Learn from labelled texts: odds from one half, the network from the other; None unless both labels occur in both."""
     label = np.array(toxic, bool)
-    first = np.arange(len(texts)) % 2 == 0
+    first = np.where(label, np.cumsum(label), np.cumsum(~label)) % 2 == 1  # every other text of each label
     if not all((label[part] == kind).any() for part in (first, ~first) for kind in (True, False)):
         return None
 
