@@ -104,8 +104,12 @@ def section(payload: Column, path: str) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """True when text parses as a single JSON object without repeated keys."""
-    parsed = F.try_parse_json(body)
-    return F.coalesce(parsed.isNotNull() & F.regexp_like(body, F.lit("^[ \\t\\n\\r]*\\{")), F.lit(False))
+    # The parser ignores what follows the first value. So the body is parsed as the
+    # first item of a list, and the second item has to be the one put there.
+    mark = F.md5(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == mark
+    return F.coalesce(whole & F.regexp_like(body, F.lit("^[ \\t\\n\\r]*\\{")), F.lit(False))
 
 
 def parse_object(body: Column) -> Column:

@@ -23,9 +23,15 @@ PART = "part"
 UNTIMED_PREFIX = "untimed-"
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of an instant as yyyy-MM-dd, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(instant) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
+
+
 def partition_of(observed_at: Column, load_id: Column) -> Column:
     """The partition value of a row: its UTC event date, or its load for untimed rows."""
-    return F.coalesce(F.date_format(observed_at, "yyyy-MM-dd"), F.concat(F.lit(UNTIMED_PREFIX), load_id))
+    return F.coalesce(utc_date(observed_at), F.concat(F.lit(UNTIMED_PREFIX), load_id))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,7 +94,7 @@ def max_id(spark: SparkSession, path: str) -> int:
 def touched_partitions(readings: DataFrame) -> list[str]:
     """The event dates a batch touches: a short list of partition names."""
     dates = readings.filter(F.col("observed_at").isNotNull()).select(
-        F.date_format("observed_at", "yyyy-MM-dd").alias("d")
+        utc_date(F.col("observed_at")).alias("d")
     )
     return sorted(r.d for r in dates.distinct().collect())
 

@@ -1,10 +1,10 @@
 """Streaming rollups of landed current payloads, kept in small result tables.
 
 Both queries run stateful aggregations in update mode; each micro-batch
-writes only the groups it changed into a Parquet result table. Copies of a
-landed row (same ``seq``, identical row, hence the same ``landed_at``) are
-dropped by a streaming de-duplication bounded by a watermark on the landing
-time, which only moves forward as files land.
+writes only the groups it changed into a Parquet result table. There is no
+watermark, as a payload may arrive in a file days after it landed and still
+counts. So the state holds every group, and for the hourly means every ``seq``
+seen, since a row may be landed twice.
 """
 
 from __future__ import annotations
@@ -52,11 +52,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def landed_readings(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streamed flat readings, one per landed row, copies dropped."""
+def landed_readings(spark: SparkSession, landing_path: str, files_per_batch: int | None = None, once: bool = True) -> DataFrame:
+    """Streamed flat readings, one per landed row; copies are dropped if each is to count ``once``."""
     stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
-    unique = stream.withWatermark("landed_at", "1 hour").dropDuplicates(["seq", "landed_at"])
-    return cleaned_current(unique)
+    return cleaned_current(stream.dropDuplicates(["seq"]) if once else stream)
 
 
 def stream_hourly_rollup(
@@ -64,7 +63,7 @@ def stream_hourly_rollup(
 ) -> StreamingQuery:
     """Hourly means per location and UTC fetch hour, with the condition of the latest arrival that has one."""
     readings = landed_readings(spark, landing_path, files_per_batch)
-    # A current reading's fetch time is its landing time, the watermarked column.
+    # A current reading's fetch time is its landing time.
     hour = F.window("landed_at", "1 hour")
     cond = F.col("condition_text")
     agg = readings.groupBy("location_name", hour.alias("w")).agg(
@@ -89,7 +88,7 @@ def stream_latest_per_location(
     spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """The most recently arrived reading of every location."""
-    readings = landed_readings(spark, landing_path, files_per_batch)
+    readings = landed_readings(spark, landing_path, files_per_batch, once=False)
     cols = ["seq", "fetched_at", "observed_at", "temp_c", "humidity", "wind_kph", "pressure_mb", "precip_mm", "condition_text"]
     latest = readings.groupBy("location_name").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("r"))
     bucket = F.pmod(F.xxhash64("location_name"), F.lit(RESULT_BUCKETS)).cast("string").alias("bucket")
