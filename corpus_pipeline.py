@@ -17,7 +17,7 @@ from wxspark.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(docs).where("kept").select("doc.*")
+    return quality.keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
