@@ -146,13 +146,3 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", limit
     diverges = (F.coalesce("class_distance", F.lit(0.0)) > limits.max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > limits.max_word_distance)
     return rows.withColumn("kept", ~F.col("base_failed") & ~diverges).select(
         "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
-
-
-def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that judge() keeps, with their columns.
-
-    The always-true condition on a random number keeps the optimizer from moving
-    the filter below the measures, where it would repeat all their expressions.
-    """
-    judged = judge(docs, **options)
-    return judged.select("doc", (F.col("kept") & (F.rand() >= 0)).alias("kept")).where("kept").select("doc.*")
