@@ -17,7 +17,10 @@ from wxspark.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.keep_good(docs)
+    judged = quality.judge(docs.select("doc_id", "text", "lang"))
+    # Written first: a filter on the verdict would repeat all measures below it.
+    judged = judged.select("doc.doc_id", *judged.columns[1:]).checkpoint()
+    return select_ids(docs, judged.where("not kept"), "doc_id", "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
