@@ -1,79 +1,76 @@
 """Reports for every location and local day of the whole table, in one pass.
 
-Running one report request per (location, day) would pair every row with every
-request of its location. Instead each row is assigned to the one day whose
-window holds it, and all (location, day) reports are rolled up together.
+Each row is assigned to the one day whose window holds it. The hours of a
+location's day are then gathered into one small map, from which its slots are
+filled, so the table is read once and nothing is joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.functions import time as tm
 from wxspark.operators import report as rp
+from wxspark.schema import MEASURES
 
-KEYS = ["report_location", "day"]
+KEYS = ["location_name", "day"]
+VALUES = [*MEASURES, "condition_text"]
 
 
-def assign_days(scan: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged with the report (location, day) whose window holds them, and the report windows.
+def location_days(scan: DataFrame, zone: str) -> DataFrame:
+    """One row per location and day with readings: the values of its hours (``found``) and its hourly ``slots``.
 
     A window runs from local 01:00 to 24 elapsed hours after local midnight, so
     after a short daylight-saving day it can reach into the next date; a day
     only has a report when the location has a row on that local date.
     """
     z = F.lit(zone)
-    rows = rp.dedupe_fetches(scan).withColumn("zone", z)
-    d0 = F.to_date(tm.local_time(F.col("fetched_at"), z))
-    rows = rows.withColumn("_d0", d0)
+    date = F.col("_date")
 
-    def inside(day):
+    def inside(day: Column) -> Column:
         start = tm.local_midnight(day, z)
         return (F.col("fetched_at") >= start + rp.hours(1)) & (F.col("fetched_at") < start + rp.hours(24))
 
-    d1 = F.date_sub(F.col("_d0"), 1)
-    rows = rows.withColumn("day", F.when(inside(F.col("_d0")), F.col("_d0")).when(inside(d1), d1))
-    rows = rows.withColumn("report_location", F.col("location_name"))
-    dates = scan.select(
-        F.col("location_name").alias("report_location"), F.to_date(tm.local_time(F.col("fetched_at"), z)).alias("day")
-    ).distinct()
-    same_day = rows.filter(F.col("day") == F.col("_d0"))
-    spill = rows.filter(F.col("day") != F.col("_d0")).join(dates, KEYS, "left_semi")
-    tagged = same_day.unionByName(spill).drop("_d0")
-    bounds = rp.day_window(F.col("day"), z, F.lit(None).cast("timestamp"))
-    windows = tagged.select(*KEYS).distinct().select(*KEYS, z.alias("zone"), *[b.alias(n) for n, b in bounds.items()])
-    return tagged, windows
+    def part(day: Column, counts: bool) -> Column:
+        return F.struct(day.alias("day"), F.lit(counts).alias("counts"), (day == date).alias("dated"))
 
+    # A row outside the window of its own date still shows that the date has a row.
+    before = F.date_sub(date, 1)
+    outside = F.array_compact(F.array(part(date, False), F.when(inside(before), part(before, True))))
+    rows = rp.dedupe_fetches(scan).withColumn("zone", z).withColumn("_date", F.to_date(tm.local_time(F.col("fetched_at"), z)))
+    rows = rows.withColumn("_part", F.explode(F.when(inside(date), F.array(part(date, True))).otherwise(outside))).select("*", "_part.*")
+    rows = rp.bucket_hours(rows).withColumn("hour_ts", F.when(F.col("counts"), F.col("hour_ts")))
 
-def daily_grid(scan: DataFrame, zone: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bucketed rows, hour axis and gap-filled grid of every (location, day) report."""
-    rows, windows = assign_days(scan, zone)
-    bucketed = rp.bucket_hours(rows)
-    axis = rp.hour_axis(windows, KEYS)
-    rollup = rp.hourly_rollup(bucketed, KEYS)
-    return bucketed, axis, rp.hourly_grid(rollup, axis, KEYS)
+    hour = F.when(F.col("hour_ts").isNotNull(), F.struct("hour_ts", F.struct(*VALUES)))
+    days = rp.hourly_rollup(rows, ["day", "dated"]).groupBy(*KEYS).agg(
+        F.map_from_entries(F.collect_list(hour)).alias("found"), F.max("dated").alias("dated")
+    )
+    bounds = rp.day_window(F.col("day"), z, F.lit(None).cast("timestamp"))
+    slots = tm.hour_slots(tm.floor_local_hour(bounds["window_start"], z), tm.floor_local_hour(bounds["window_end"], z))
+    return days.filter(F.col("dated") & (F.size("found") > 0)).select(*KEYS, "found", slots.alias("slots"))
 
 
-def _named(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(F.col("report_location").alias("location_name"), "day", *cols)
+def daily_grid(scan: DataFrame, zone: str) -> DataFrame:
+    """The hourly slots of every location's day, gaps left NULL; blank names keep just the hours they have."""
+    hours = F.when(rp.not_blank(F.col("location_name")), F.col("slots")).otherwise(F.map_keys("found"))
+    grid = location_days(scan, zone).select(*KEYS, "found", F.explode(hours).alias("hour_ts"))
+    value = F.try_element_at("found", F.col("hour_ts"))
+    return grid.select(*KEYS, "hour_ts", *[value[c].alias(c) for c in VALUES], tm.local_hour(F.col("hour_ts"), F.lit(zone)).alias("hour_of_day"))
 
 
 def daily_coverage(scan: DataFrame, zone: str) -> DataFrame:
-    bucketed, axis, _ = daily_grid(scan, zone)
-    return _named(rp.hourly_coverage(bucketed, axis, KEYS), "hours_with_data", "slots")
+    count = [F.size("found").cast("bigint").alias("hours_with_data"), F.size("slots").cast("bigint").alias("slots")]
+    return location_days(scan, zone).select(*KEYS, *count)
 
 
 def daily_temperature_ranges(scan: DataFrame, zone: str) -> DataFrame:
-    _, _, grid = daily_grid(scan, zone)
-    return _named(rp.temperature_range(grid, KEYS), "min_temp", "max_temp", "stable", "lower", "upper")
+    return rp.temperature_range(daily_grid(scan, zone), KEYS)
 
 
 def daily_precip_profiles(scan: DataFrame, zone: str) -> DataFrame:
-    _, _, grid = daily_grid(scan, zone)
-    return _named(rp.precip_by_hour(grid, KEYS), "hour_of_day", "precip_mm")
+    return rp.precip_by_hour(daily_grid(scan, zone), KEYS)
 
 
 def dry_days(scan: DataFrame, zone: str) -> DataFrame:
-    _, _, grid = daily_grid(scan, zone)
-    return _named(rp.dry_day(rp.precip_by_hour(grid, KEYS), KEYS), "dry")
+    return rp.dry_day(rp.precip_by_hour(daily_grid(scan, zone), KEYS), KEYS)

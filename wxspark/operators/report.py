@@ -36,15 +36,6 @@ def latest_first(*extra: str) -> list[Column]:
     return [*[F.col(c) for c in extra], F.col("fetched_at").desc(), F.col("id").desc()]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
-
-    The side is cached while it is counted, so the check does not compute it twice.
-    """
-    df = df.cache()
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def dedupe_fetches(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per (keys, location_name, observed_at, fetched_at), NULLs equal; the largest id is kept."""
     part = [*(keys or []), "location_name", "observed_at", "fetched_at"]

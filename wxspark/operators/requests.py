@@ -6,16 +6,15 @@ repeated fetches merged. Its day defaults to the latest local day of that
 frame. Its window rows are the frame rows of the chosen locations fetched
 inside the day window.
 
-Requests form a small table; it is broadcast only after its size is checked.
-The newest-row cap uses a literal bound (the largest cap), so each partition
-keeps at most that many rows per request before the shuffle.
+Rows and requests meet by location and, for windows, by hour. Each row counts
+for its own location and for the empty one, so both kinds of request take the
+same joins, and what many requests need of a location is worked out once. Only
+the frame itself holds every row once per request.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxspark.functions import time as tm
@@ -37,58 +36,68 @@ def prepare_requests(requests: DataFrame, zones: list[str]) -> DataFrame:
     )
 
 
-def matched_rows(scan: DataFrame, requests: DataFrame) -> DataFrame:
-    """Stored rows paired with each request they belong to: exact name match, or every row for an empty name."""
-    req = rp.broadcast_if_small(requests.select("request_id", "location"))
-    named = scan.join(req.filter(F.col("location") != ""), scan["location_name"] == req["location"]).drop("location")
-    everything = scan.join(req.filter(F.col("location") == "").drop("location"), how="cross")
-    return named.unionByName(everything)
-
+def by_location(rows: DataFrame) -> DataFrame:
+    """Each row under the ``location`` values that requests ask for it by: its name, and the empty one."""
+    return rows.withColumn("location", F.explode(F.array_distinct(F.array("location_name", F.lit("")))))
 
-def largest_cap(requests: DataFrame) -> int | None:
-    value = requests.agg(F.max("row_limit")).first()[0]
-    return int(value) if value is not None else None
 
+def capped_rows(scan: DataFrame, requests: DataFrame) -> DataFrame:
+    """For requests with a row cap, their newest ``row_limit`` rows.
 
-def capped_top(matched: DataFrame, requests: DataFrame, cap: int | None) -> DataFrame | None:
-    """For requests with a row cap, their newest ``row_limit`` rows."""
-    if cap is None:
-        return None
-    limits = rp.broadcast_if_small(requests.filter(F.col("row_limit").isNotNull()).select("request_id", "row_limit"))
-    top = rp.newest(matched.join(limits, KEYS), KEYS, cap)
-    return top.filter(F.col("_rn") <= F.col("row_limit")).drop("_rn", "row_limit")
+    Rows are ranked once per location. The largest cap bounds the ranks, so each
+    partition keeps at most that many rows of a location before the shuffle.
+    """
+    limits = requests.filter(F.col("row_limit").isNotNull()).select("request_id", "location", "row_limit")
+    cap = limits.agg(F.max("row_limit")).first()[0] or 0
+    asked = by_location(scan).join(limits.select("location").distinct(), "location", "left_semi")
+    top = rp.newest(asked, ["location"], cap).join(limits, "location")
+    return top.filter(F.col("_rn") <= F.col("row_limit")).select("request_id", *scan.columns)
 
 
 def request_frame(scan: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's input rows: location match, optional cap, repeated fetches merged, local fetch time."""
-    matched = matched_rows(scan, requests)
-    cap = largest_cap(requests)
-    uncapped_ids = requests.filter(F.col("row_limit").isNull()).select("request_id")
-    frame = matched.join(rp.broadcast_if_small(uncapped_ids), KEYS, "left_semi")
-    top = capped_top(matched, requests, cap)
-    if top is not None:
-        frame = frame.unionByName(top)
-    frame = rp.dedupe_fetches(frame, KEYS)
-    zones = rp.broadcast_if_small(requests.select("request_id", "zone"))
-    return frame.join(zones, KEYS).withColumn("fetched_at_local", tm.local_time(F.col("fetched_at"), F.col("zone")))
-
-
-def available_days(frame: DataFrame) -> DataFrame:
-    """Distinct local dates of each request's frame, with the first and last; the last is the default day."""
-    days = frame.groupBy("request_id").agg(F.min("fetched_at_local").alias("_lo"), F.max("fetched_at_local").alias("_hi"))
-    dates = frame.select("request_id", F.to_date("fetched_at_local").alias("local_date")).distinct()
-    return dates.join(days, KEYS).select(
-        "request_id", "local_date", F.to_date("_lo").alias("first_day"), F.to_date("_hi").alias("last_day")
+    uncapped = requests.filter(F.col("row_limit").isNull()).select("request_id", "location")
+    whole = by_location(rp.dedupe_fetches(scan)).join(uncapped, "location").select("request_id", *scan.columns)
+    frame = whole.unionByName(rp.dedupe_fetches(capped_rows(scan, requests), KEYS))
+    return frame.join(requests.select("request_id", "zone"), KEYS).withColumn(
+        "fetched_at_local", tm.local_time(F.col("fetched_at"), F.col("zone"))
     )
 
 
-def available_locations(frame: DataFrame) -> DataFrame:
-    """Distinct non-blank names of each request's frame, ranked in code-point order."""
-    from pyspark.sql import Window
+def available_days(scan: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct local dates of each request's frame, with the first and last; the last is the default day.
+
+    Fetch times are cut to minutes, which local dates never split, and made
+    distinct per location before they meet the zones asked for there.
+    """
+    uncapped = requests.filter(F.col("row_limit").isNull()).select("request_id", "location", "zone")
+    date = F.to_date(tm.local_time(F.col("minute"), F.col("zone"))).alias("local_date")
+    minute = F.date_trunc("minute", "fetched_at").alias("minute")
+    minutes = by_location(scan).select("location", minute).distinct()
+    dates = minutes.join(uncapped.select("location", "zone").distinct(), "location").select("location", "zone", date).distinct()
+    whole = dates.join(uncapped, ["location", "zone"]).select("request_id", "local_date")
+    capped = capped_rows(scan, requests).join(requests.select("request_id", "zone"), KEYS)
+    found = whole.unionByName(capped.select("request_id", "zone", minute).select("request_id", date).distinct())
+    ends = Window.partitionBy("request_id")
+    return found.select(
+        "request_id", "local_date", F.min("local_date").over(ends).alias("first_day"), F.max("local_date").over(ends).alias("last_day")
+    )
+
+
+def available_locations(scan: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct non-blank names of each request's frame, ranked in code-point order.
+
+    The names of all locations are ranked once, for all requests that ask for every location.
+    """
+
+    def ranked(rows: DataFrame, key: str) -> DataFrame:
+        names = rows.filter(rp.not_blank(F.col("location_name"))).select(key, "location_name").distinct()
+        place = F.row_number().over(Window.partitionBy(key).orderBy("location_name"))
+        return names.withColumn("position", place.cast("int"))
 
-    names = frame.filter(rp.not_blank(F.col("location_name"))).select("request_id", "location_name").distinct()
-    w = Window.partitionBy("request_id").orderBy("location_name")
-    return names.withColumn("position", F.row_number().over(w).cast("int"))
+    uncapped = requests.filter(F.col("row_limit").isNull()).select("request_id", "location")
+    whole = ranked(by_location(scan), "location").join(uncapped, "location").select("request_id", "location_name", "position")
+    return whole.unionByName(ranked(capped_rows(scan, requests), "request_id"))
 
 
 def selection_filter(has_names: Column, selected: Column, name: Column) -> Column:
@@ -101,83 +110,55 @@ def selection_filter(has_names: Column, selected: Column, name: Column) -> Colum
 def filter_selected(frame: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply each request's choice of locations to its frame."""
     has = frame.groupBy("request_id").agg(F.max(rp.not_blank(F.col("location_name"))).alias("_has"))
-    req = rp.broadcast_if_small(requests.select("request_id", "selected"))
-    joined = frame.join(has, KEYS).join(req, KEYS)
+    joined = frame.join(has, KEYS).join(requests.select("request_id", "selected"), KEYS)
     return joined.filter(selection_filter(F.col("_has"), F.col("selected"), F.col("location_name"))).drop(
         "_has", "selected"
     )
 
 
-@dataclass
-class RequestPlan:
-    """Per-request facts the window rows need, computed once from aggregates."""
-
-    windows: DataFrame
-    facts: DataFrame
-    cap: int | None
-
-
-def plan_requests(scan: DataFrame, requests: DataFrame) -> RequestPlan:
-    """Day windows and cap thresholds of every request, from small aggregates of the matched rows.
+def plan_requests(scan: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests that have a day, with its window and what their rows are chosen by.
 
-    The default day needs only the latest fetch of the frame, which the cap does
-    not change; whether the frame has a non-blank name needs the capped rows.
+    The default day needs only the latest fetch of the location, which the cap
+    does not change; whether the frame has a non-blank name (``has_names``), and
+    its oldest row (``oldest``), need the capped rows.
     """
-    matched = matched_rows(scan, requests)
-    cap = largest_cap(requests)
-    overall = matched.groupBy("request_id").agg(
-        F.max("fetched_at").alias("_last"), F.max(rp.not_blank(F.col("location_name"))).alias("_has_all")
-    )
-    facts = requests.join(overall, KEYS, "left")
-    top = capped_top(matched, requests, cap)
-    if top is not None:
-        capped = top.groupBy("request_id").agg(
-            F.max(rp.not_blank(F.col("location_name"))).alias("_has_cap"),
-            F.min(F.struct("fetched_at", "id")).alias("_threshold"),
-        )
-        facts = facts.join(capped, KEYS, "left")
-    else:
-        facts = facts.withColumn("_has_cap", F.lit(None).cast("boolean")).withColumn(
-            "_threshold", F.lit(None).cast("struct<fetched_at:timestamp,id:bigint>")
-        )
-    facts = facts.withColumn(
-        "_has", F.coalesce(F.when(F.col("row_limit").isNotNull(), F.col("_has_cap")).otherwise(F.col("_has_all")), F.lit(False))
+    named = F.max(rp.not_blank(F.col("location_name")))
+    overall = by_location(scan).groupBy("location").agg(F.max("fetched_at").alias("_last"), named.alias("_named"))
+    capped = capped_rows(scan, requests).groupBy("request_id").agg(
+        named.alias("_named_in_cap"), F.min(F.struct("fetched_at", "id")).alias("oldest")
     )
+    facts = requests.join(overall, "location", "left").join(capped, KEYS, "left")
+    has_names = F.when(F.col("row_limit").isNull(), F.col("_named")).otherwise(F.col("_named_in_cap"))
     day = F.coalesce(F.col("day"), F.to_date(tm.local_time(F.col("_last"), F.col("zone"))))
-    facts = facts.withColumn("day", day).cache()
+    facts = facts.withColumns({"has_names": F.coalesce(has_names, F.lit(False)), "day": day}).filter(F.col("day").isNotNull())
     bounds = rp.day_window(F.col("day"), F.col("zone"), F.col("now"))
-    windows = facts.filter(F.col("day").isNotNull()).select(
-        "request_id", "day", "zone", *[b.alias(n) for n, b in bounds.items()]
-    ).cache()
-    return RequestPlan(windows=windows, facts=facts, cap=cap)
+    return facts.select(
+        "request_id", "location", "selected", "row_limit", "day", "zone", "has_names", "oldest", *[b.alias(n) for n, b in bounds.items()]
+    )
+
+
+def day_windows(plan: DataFrame) -> DataFrame:
+    return plan.select("request_id", "day", "day_start", "day_end", "window_start", "window_end")
 
 
-def day_windows(plan: RequestPlan) -> DataFrame:
-    return plan.windows.select("request_id", "day", "day_start", "day_end", "window_start", "window_end")
+def _hour(instant: Column) -> Column:
+    return F.floor(F.unix_seconds(instant) / 3600)
 
 
-def window_rows(scan: DataFrame, requests: DataFrame, plan: RequestPlan, spark: SparkSession | None = None) -> DataFrame:
+def window_rows(scan: DataFrame, plan: DataFrame) -> DataFrame:
     """Each request's rows fetched inside its window, after its cap, merge of repeats and choice of locations.
 
-    The union of all windows is applied to the scan as a literal range, so it
-    reaches the Parquet reader and skips row groups outside every window.
+    Windows are split into their hours, 25 at most, so a row meets only the
+    windows around it. The range of all windows is applied to the scan as
+    literals, which lets the Parquet reader skip row groups outside it.
     """
-    windows = plan.windows.cache()
-    lo, hi = windows.agg(F.min("window_start"), F.max("window_end")).first()
-    if lo is None:
-        windows.unpersist()
-        return rp.dedupe_fetches(matched_rows(scan.limit(0), requests), KEYS).withColumns(
-            {"fetched_at_local": F.lit(None).cast("timestamp_ntz"), "zone": F.lit(None).cast("string")}
-        )
-    near = scan.filter((F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(hi)))
-    matched = matched_rows(near, requests)
-    facts = plan.facts.select("request_id", "_threshold", "_has", "selected", "row_limit")
-    per_request = rp.broadcast_if_small(windows.join(facts, KEYS).select("request_id", "zone", "window_start", "window_end", "_threshold", "_has", "selected", "row_limit"))
-    rows = matched.join(per_request, KEYS)
-    inside = (F.col("fetched_at") >= F.col("window_start")) & (F.col("fetched_at") < F.col("window_end"))
-    under_cap = F.col("row_limit").isNull() | (F.struct("fetched_at", "id") >= F.col("_threshold"))
-    chosen = selection_filter(F.col("_has"), F.col("selected"), F.col("location_name"))
-    kept = rows.filter(inside & F.coalesce(under_cap, F.lit(False)) & chosen)
-    kept = kept.drop("window_start", "window_end", "_threshold", "_has", "selected", "row_limit")
-    kept = rp.dedupe_fetches(kept, KEYS)
-    return kept.withColumn("fetched_at_local", tm.local_time(F.col("fetched_at"), F.col("zone")))
+    first, last = plan.agg(F.min("window_start"), F.max("window_end")).first()
+    fetched = F.col("fetched_at")
+    near = by_location(scan.filter((fetched >= F.lit(first)) & (fetched < F.lit(last)))).withColumn("hour", _hour(fetched))
+    hours = plan.withColumn("hour", F.explode(F.sequence(_hour(F.col("window_start")), _hour(F.col("window_end")))))
+    inside = (fetched >= F.col("window_start")) & (fetched < F.col("window_end"))
+    under_cap = F.col("row_limit").isNull() | F.coalesce(F.struct("fetched_at", "id") >= F.col("oldest"), F.lit(False))
+    chosen = selection_filter(F.col("has_names"), F.col("selected"), F.col("location_name"))
+    kept = near.join(hours, ["location", "hour"]).filter(inside & under_cap & chosen).select("request_id", "zone", *scan.columns)
+    return rp.dedupe_fetches(kept, KEYS).withColumn("fetched_at_local", tm.local_time(fetched, F.col("zone")))

@@ -21,6 +21,7 @@ from wxspark.operators import requests as rq
 from wxspark.schema import MEASURES, REPORT_COLUMNS
 from wxspark.session import use_utc
 from wxspark.sources.observations import scan_observations
+from wxspark.sources.staging import stage
 from wxspark.sources.tables import read_table
 
 KEYS = rq.KEYS
@@ -35,19 +36,19 @@ class RequestReports:
         use_utc(spark)
         self.spark = spark
         self.scan = scan
-        self.requests = rq.prepare_requests(requests, tm.known_zones(spark)).cache()
+        self.requests = rq.prepare_requests(requests, tm.known_zones(spark))
 
     @cached_property
     def frame(self) -> DataFrame:
         return rq.request_frame(self.scan, self.requests)
 
     @cached_property
-    def plan(self) -> rq.RequestPlan:
-        return rq.plan_requests(self.scan, self.requests)
+    def plan(self) -> DataFrame:
+        return stage(rq.plan_requests(self.scan, self.requests), "report-windows")
 
     @cached_property
     def rows(self) -> DataFrame:
-        return rq.window_rows(self.scan, self.requests, self.plan)
+        return rq.window_rows(self.scan, self.plan)
 
     @cached_property
     def bucketed(self) -> DataFrame:
@@ -55,7 +56,7 @@ class RequestReports:
 
     @cached_property
     def axis(self) -> DataFrame:
-        return rp.hour_axis(self.plan.windows, KEYS)
+        return rp.hour_axis(self.plan, KEYS)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -99,12 +100,14 @@ def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def available_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local days with readings per request, with the first and the default (last) day."""
-    return rq.available_days(_reports(spark, data_dir).frame)
+    r = _reports(spark, data_dir)
+    return rq.available_days(r.scan, r.requests)
 
 
 def available_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location names on offer per request, in code-point order."""
-    return rq.available_locations(_reports(spark, data_dir).frame)
+    r = _reports(spark, data_dir)
+    return rq.available_locations(r.scan, r.requests)
 
 
 def filter_selected_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.operators import history as hist
@@ -54,9 +54,10 @@ def ingest_current_payloads(
     use_utc(spark)
     quarantined = 0
     if quarantine_path:
-        bad = quarantine(payloads, "current")
+        written = Observation()
+        bad = quarantine(payloads, "current").observe(written, F.count(F.lit(1)).alias("bodies"))
         bad.write.mode("append").parquet(quarantine_path)
-        quarantined = spark.read.parquet(quarantine_path).count()
+        quarantined = written.get["bodies"]
     staged = stage(current_readings(payloads, default_location), "current-readings")
     result = obs.upsert(spark, table_path, staged, load_id)
     return IngestResult(table_path, result.processed, quarantined)
@@ -197,8 +198,9 @@ def constraint_violations(table: DataFrame) -> DataFrame:
     """Rows breaking: id not null, id unique, fetched_at not null, location not null, key unique."""
     from pyspark.sql import Window
 
-    ids = Window.partitionBy("id")
-    keys = Window.partitionBy(*up.KEY)
+    # Rows without an id or an event time break no uniqueness; they are spread instead of gathered as one group.
+    ids = Window.partitionBy("id", F.when(F.col("id").isNull(), F.xxhash64("location_name", "fetched_at")))
+    keys = Window.partitionBy(*up.KEY, F.when(F.col("observed_at").isNull(), F.col("id")))
     marked = table.select(
         "id",
         F.when(F.col("id").isNotNull(), F.count(F.lit(1)).over(ids)).alias("_ids"),
