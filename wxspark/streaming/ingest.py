@@ -5,11 +5,15 @@ Each micro-batch is cleaned and flattened exactly like a batch load, staged,
 and upserted with ``foreachBatch``. There is no watermark: a reading of any age
 updates its key. A micro-batch replayed after a failure upserts the same keyed
 rows again, which changes nothing, and replaces (rather than repeats) its own
-untimed rows, because those are stored under the micro-batch's id.
+untimed rows, because those are stored under the ids of the checkpoint and the
+micro-batch. A current payload landed twice counts once, whichever micro-batches
+hold the copies; for that the stream's state remembers every ``seq``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +56,11 @@ def read_landing(spark: SparkSession, landing_path: str, schema: T.StructType, f
     return reader.parquet(landing_path)
 
 
+def _load_id(checkpoint_path: str, batch_id: int) -> str:
+    """Names a micro-batch apart from those of streams with another checkpoint, which count from 0 too."""
+    return f"stream-{hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def _run(stream: DataFrame, handler, checkpoint_path: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -82,9 +91,9 @@ def ingest_current_stream(
             bad = quarantine(batch, "current")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         staged = stage(current_readings(batch, default_location), f"stream-readings-{batch_id}")
-        obs.upsert(batch.sparkSession, table_path, staged, f"stream-{batch_id}")
+        obs.upsert(batch.sparkSession, table_path, staged, _load_id(checkpoint_path, batch_id))
 
-    stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
+    stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch).dropDuplicates(["seq"])
     return _run(stream, handle, checkpoint_path, available_now, interval)
 
 
@@ -106,7 +115,7 @@ def backfill_history_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = history_readings(batch, default_location)
         staged = stage(readings.drop("seq", "pos").withColumnRenamed("arrival", "seq"), f"stream-history-{batch_id}")
-        obs.upsert(batch.sparkSession, table_path, staged, f"stream-history-{batch_id}")
+        obs.upsert(batch.sparkSession, table_path, staged, _load_id(checkpoint_path, batch_id))
 
     stream = read_landing(spark, landing_path, HISTORY_LANDING_SCHEMA, files_per_batch)
     return _run(stream, handle, checkpoint_path, available_now, interval)
