@@ -74,7 +74,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, mi
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("string").alias("text"))
     items = _items(benchmark, item_id_col, item_text_col, min_words)
-    found = docs.sparkSession.createDataFrame([], "doc long, item long, score double, begin long, end long")
+    found = rows.limit(0).select("doc", *[F.lit(0).cast(kind).alias(name) for name, kind in (("item", "long"), ("score", "double"), ("begin", "long"), ("end", "long"))])
     group: list[tuple[int, np.ndarray]] = []
     for i, item in enumerate(items):
         group.append(item)

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Distinct words kept encoded per worker; the store starts afresh beyond it.
-KEPT_WORDS = 600_000
+#: Distinct words, and pairs of pieces, kept per worker; each store starts afresh beyond it. Most words stand in few texts, pairs come back.
+KEPT_WORDS = 100_000
+KEPT_PAIRS = 300_000
 
 
 def model_path(folder: str | None = None) -> str:
@@ -177,8 +178,8 @@ class PieceModel:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` with the begin and end ids, as little-endian unsigned 32-bit integers."""
-        for kept in (self.words, self.words.others, self.pairs):
-            if len(kept) > KEPT_WORDS:
+        for kept, most in ((self.words, KEPT_WORDS), (self.words.others, KEPT_WORDS), (self.pairs, KEPT_PAIRS)):
+            if len(kept) > most:
                 kept.clear()
         body = b""
         if text:
@@ -253,6 +254,8 @@ def encode_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                 decoded = [pieces.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+                del ids, decoded
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -13,11 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from wxspark.llm.words import BASE, mix, shingles, split_words
@@ -75,18 +73,12 @@ def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", t
         F.col("doc").alias(id_col), "begin", "end", "words", F.col("first.doc").alias("first_doc_id"), F.col("first.begin").alias("first_begin"))
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(text: str | None, removed) -> str | None:
-        if removed is None:
-            return text
-        kept, at = [], 0
-        for span in sorted((s["begin"], s["end"]) for s in removed):
-            kept.append(text[at:span[0]])
-            at = span[1]
-        return "".join([*kept, text[at:]])
-
-    return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+def _without(text: str, spans: list[dict]) -> str:
+    kept, at = [], 0
+    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+        kept.append(text[at:begin])
+        at = end
+    return "".join([*kept, text[at:]])
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,6 +86,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id",
     found = find_repeats(docs, min_words, id_col, text_col)
     spans = found.groupBy(F.col(id_col).alias("at")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(spans, F.col("doc")[id_col] == F.col("at"), "left")
-    text = _without(F.col("doc")[text_col], F.col("spans"))
-    return joined.select(F.col("doc").withField(f"`{text_col}`", text).alias("doc")).select("doc.*")
+    joined = rows.join(spans, F.col("doc")[id_col] == F.col("at"), "left").select("doc", "spans")
+    names = docs.columns
+    place = [n.lower() for n in names].index(text_col.lower())
+
+    # Like the step that finds the units, so that both share their Python workers and the memory these take.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.column("doc").flatten()
+            texts = columns[place].to_pylist()
+            left = [t if s is None else _without(t, s) for t, s in zip(texts, batch.column("spans").to_pylist())]
+            columns[place] = pa.array(left, columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return joined.mapInArrow(cut, docs.schema)

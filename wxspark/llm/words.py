@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are read at once; a longer text is read whole.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20240607).integers(1, 1 << 64, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
