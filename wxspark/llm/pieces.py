@@ -27,7 +27,7 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Distinct words, and pairs of pieces, kept per worker; each store starts afresh beyond it. Most words stand in few texts, pairs come back.
-KEPT_WORDS = 100_000
+KEPT_WORDS = 250_000
 KEPT_PAIRS = 300_000
 
 
