@@ -27,6 +27,14 @@ def test_texts_unlike_their_language_are_dropped(spark):
     assert {r.doc.doc_id for r in quality.judge(docs).where("not kept").collect()} == {99}
 
 
+def test_long_texts_almost_without_common_words_are_dropped(spark):
+    names = [f"{a}{b}o{c}" for a in "bdfgklm" for b in "aeiou" for c in "nrst"]
+    good = " ".join(f"the {a} of {b} is" for a, b in zip(names[::2], names[1::2]))
+    scraps = " ".join(["the", *names, "of", *(n + "a" for n in names)])  # made up: words without sentences
+    docs = spark.createDataFrame([(i, good, "en") for i in range(20)] + [(99, scraps, "en")], "doc_id long, text string, lang string")
+    assert {r.doc.doc_id for r in quality.judge(docs).where("not kept").collect()} == {99}
+
+
 def test_license_names_and_texts(spark):
     quoted = licenses.TEXTS["mit"].split()
     del quoted[9]  # a word is missing

@@ -1,10 +1,10 @@
 """Quality rules: documents whose make-up diverges from that of their language.
 
-Two histograms describe a document: its characters by class, and its most
-common function words. Each is compared with the same histogram of every
+Two histograms describe a document: its characters by class, and its words, with
+a bin for each of the most common function words and one for all others. Each is compared with the same histogram of every
 reference language by Jensen-Shannon distance (0: equal, 1: nothing shared), and
 the nearest language counts. Short documents have noisy histograms, so each test
-applies from a minimum number of characters or function words on.
+applies from a minimum number of characters or words on.
 
 All work is done by built-in column functions, within each row; the references
 are sums over all documents of a language.
@@ -43,8 +43,8 @@ class Limits:
     max_repeat_percent: int = 50  # of words in three-word windows found more than once
     min_chars: int = 200  # for the test of character classes
     max_class_distance: float = 0.3
-    min_function_words: int = 40  # for the test of function words
-    max_word_distance: float = 0.6
+    min_words_compared: int = 50  # words of any kind, for the test of function words
+    max_word_distance: float = 0.25
 
 
 def _listed() -> list[str]:
@@ -65,7 +65,7 @@ def _histograms(docs: DataFrame, text_col: str) -> DataFrame:
     every = F.array(*[F.lit(w) for w in listed])
     return rows.select(
         "doc", "text", "words", "dense", F.concat("some", F.array(rest)).alias("classes"),
-        F.transform(every, lambda w: F.size(found) - F.size(F.array_remove(found, w))).alias("function_words"))
+        F.concat(F.transform(every, lambda w: F.size(found) - F.size(F.array_remove(found, w))), F.array(F.size("words") - F.size(found))).alias("function_words"))
 
 
 def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, dict[str, list[float]]]:
@@ -75,12 +75,12 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     without any function word.
     """
     rows = _histograms(docs.where(docs[lang_col].isin([*FUNCTION_WORDS])), text_col)
-    sizes = {"classes": len(CLASSES) + 1, "function_words": len(_listed())}
+    sizes = {"classes": len(CLASSES) + 1, "function_words": len(_listed()) + 1}
     sums = [F.sum(F.col(k)[i].cast("double")).alias(f"{k}_{i}") for k, n in sizes.items() for i in range(n)]
     learned = {}
     for row in rows.groupBy(F.col("doc")[lang_col].alias("lang")).agg(*sums).collect():  # a row for each language
         counts = {k: [row[f"{k}_{i}"] for i in range(n)] for k, n in sizes.items()}
-        if all(sum(c) for c in counts.values()):
+        if sum(counts["classes"]) and sum(counts["function_words"][:-1]):
             learned[row["lang"]] = {k: [x / sum(c) for x in c] for k, c in counts.items()}
     return learned
 
@@ -136,7 +136,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", limit
         F.size("words").cast("long").alias("n_words"), F.length("dense").cast("long").alias("word_chars"),
         F.regexp_count("dense", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
-    for name, counts, least in (("class_distance", "classes", limits.min_chars), ("word_distance", "function_words", limits.min_function_words)):
+    for name, counts, least in (("class_distance", "classes", limits.min_chars), ("word_distance", "function_words", limits.min_words_compared)):
         rows = rows.withColumn("total", F.aggregate(counts, F.lit(0), lambda a, b: a + b))
         near = [_distance(counts, r[counts]) for r in references.values()]
         nearest = F.array_min(F.array(*near)) if near else F.lit(None).cast("double")
