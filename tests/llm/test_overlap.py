@@ -62,3 +62,14 @@ def test_edited_items_are_found_and_other_texts_are_not(spark, odd_docs):
     assert found.keys() == {(0, 1), (1, 2)} and found[1, 2].score == 1 and 0.8 < found[0, 1].score < 1
     assert texts[0][found[0, 1].begin:found[0, 1].end] == " ".join(edited)
     assert benchmark_leaks.find_leaks(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_item_with_every_fifth_word_changed_is_found_beside_exact_copies(spark):
+    rng = random.Random(6)
+    items = [words(rng, n) for n in (20, 40, 60)]
+    edited = [[w if i % 5 != 4 else "changed" for i, w in enumerate(item)] for item in items]
+    texts = [" ".join(words(rng, 80) + item + words(rng, 300) + item + words(rng, 9)) for item in edited] + [" ".join(item) for item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0), (0, 0), (1, 1), (1, 1), (2, 2), (2, 2), (3, 0), (4, 1), (5, 2)]

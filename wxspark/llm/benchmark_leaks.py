@@ -1,9 +1,11 @@
 """Benchmark items that training texts hold, word for word or edited.
 
-Rare runs of three words lead from a text to the items it may hold. Around such
-seeds the text and the item are aligned word by word (Smith-Waterman), which
-bears words that were changed, put in or left out; the share of the item that
-is matched is the score.
+Runs of three words lead from a text to the items it may hold. Every run of an
+item counts, as an edited copy may keep any of them. Around such seeds the text
+and the item are aligned word by word (Smith-Waterman), which bears words that
+were changed, put in or left out; the share of the item that is matched is the
+score. Common runs lead to many items that are not there: where the text has too
+few of an item's words for the least score, no alignment is needed.
 """
 
 from __future__ import annotations
@@ -66,9 +68,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, mi
     Columns: ``id_col``, ``item_id_col``, score (0 to 1: equal words less changes,
     by the item's number of words), begin and end (characters of the text).
     Case, punctuation and white space don't matter. Items of fewer than
-    ``min_words`` words prove nothing and are left out. An item's seeds are those
-    half of its three-word runs that all texts together hold least often. Null
-    texts hold nothing; ids are integers, and rows without one are left out.
+    ``min_words`` words prove nothing and are left out. A copy must keep
+    three neighbouring words somewhere. Null texts hold nothing; ids are
+    integers, and rows without one are left out.
 
     The benchmark is read on the driver and must fit there; the texts can be of any size.
     """
@@ -84,54 +86,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, mi
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_id_col), "score", "begin", "end")
 
 
-def _rare_seeds(rows: DataFrame, items: list[tuple[int, np.ndarray]]) -> list[np.ndarray]:
-    """The rarer half of each item's seeds, counted over all texts."""
-    seeds = [np.unique(shingles(words, SEED)) for _, words in items]
-    every = np.unique(np.concatenate(seeds))
-    shared = rows.sparkSession.sparkContext.broadcast(every)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for words in split_words(batch.column("text"), marks=False):
-                hit, at = _member(shared.value, shingles(words.hash, SEED)) if len(words.hash) else (np.zeros(0, bool),) * 2
-                np.add.at(total, at[hit], 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "n"])
-
-    summed = rows.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()  # a row per seed at most
-    times = np.zeros(len(every), np.int64)
-    times[summed["at"]] = summed["n"]
-    return [s[np.argsort(times[np.searchsorted(every, s)], kind="stable")[:len(s) // 2 + 1]] for s in seeds]
+def copies(text: np.ndarray, item: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+    """Score, begin and end of each part of ``text`` that holds ``item`` with a score of ``least`` or more."""
+    parts = [(0, len(text))]
+    while parts:
+        a, b = parts.pop()
+        # Each point of the score needs a word of the item that the text has too.
+        if np.isin(item, text[a:b]).sum() < max(least, 1):
+            continue
+        score, begin, end = align(text[a:b], item)
+        if score >= max(least, 1):
+            yield score, a + begin, a + end
+            parts += [(a, a + begin), (a + end, b)]
 
 
 def _scan(rows: DataFrame, items: list[tuple[int, np.ndarray]], min_score: float) -> DataFrame:
-    rare = _rare_seeds(rows, items)
-    seeds, holders = np.concatenate(rare), np.repeat(np.arange(len(items)), [len(r) for r in rare])
+    runs = [np.unique(shingles(words, SEED)) for _, words in items]
+    seeds, holders = np.concatenate(runs), np.repeat(np.arange(len(items)), [len(r) for r in runs])
     order = np.argsort(seeds, kind="stable")
-    shared = rows.sparkSession.sparkContext.broadcast((seeds[order], holders[order], items))
-    margin = max(len(words) for _, words in items)
+    # No copy is longer: each word put in costs a point.
+    reach = np.array([int((2 - min_score) * len(words)) + 1 for _, words in items])
+    shared = rows.sparkSession.sparkContext.broadcast((seeds[order], holders[order], reach, items))
 
     def held(words: Words) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, score, begin and end of each item held by a block's texts."""
-        seeds, holders, items = shared.value
+        seeds, holders, reach, items = shared.value
         grams = shingles(words.hash, SEED) if len(words.hash) >= SEED else np.zeros(0, np.uint64)
         places = np.flatnonzero(_member(seeds, grams)[0])
-        row = np.searchsorted(words.row, places, "right") - 1
-        inside = places + SEED <= words.row[row + 1]
-        places, row = places[inside], row[inside]
-        # Seeds that stand close to each other are aligned together.
-        apart = np.flatnonzero((np.diff(places) > margin) | (np.diff(row) > 0)) + 1
-        for hits in np.split(np.arange(len(places)), apart) if len(places) else []:
-            at, found = row[hits[0]], grams[places[hits]]
-            a = max(words.row[at], places[hits[0]] - margin)
-            b = min(words.row[at + 1], places[hits[-1]] + SEED + margin)
-            near = zip(np.searchsorted(seeds, found, "left"), np.searchsorted(seeds, found, "right"))
-            for i in sorted({int(h) for low, high in near for h in holders[low:high]}):
-                item, wanted = items[i]
-                score, begin, end = align(words.hash[a:b], wanted)
-                if score >= min_score * len(wanted):
-                    yield int(at), item, score / len(wanted), int(words.start[a + begin]), int(words.end[a + end - 1])
+        places = places[places + SEED <= words.row[np.searchsorted(words.row, places, "right")]]
+        if not len(places):
+            return
+        low, high = (np.searchsorted(seeds, grams[places], side) for side in ("left", "right"))
+        times = high - low
+        item = holders[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]
+        place = np.repeat(places, times)
+        order = np.lexsort((place, item))
+        item, place = item[order], place[order]
+        row = np.searchsorted(words.row, place, "right") - 1
+        # Seeds of an item that one copy, or two that touch, could hold are aligned together.
+        apart = (np.diff(item) > 0) | (np.diff(row) != 0) | (np.diff(place) > 2 * reach[item[1:]] + SEED)
+        first = np.flatnonzero(np.append(True, apart))
+        last = np.append(first[1:], len(item)) - 1
+        begins = np.maximum(words.row[row[first]], place[first] - reach[item[first]])
+        ends = np.minimum(words.row[row[first] + 1], place[last] + SEED + reach[item[first]])
+        for at, i, a, b in zip(row[first], item[first], begins, ends):
+            name, wanted = items[i]
+            for score, begin, end in copies(words.hash[a:b], wanted, min_score * len(wanted)):
+                yield int(at), name, score / len(wanted), int(words.start[a + begin]), int(words.end[a + end - 1])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
