@@ -49,6 +49,13 @@ def test_repeated_passage_inside_other_lines_is_cut(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs).columns == odd_docs.columns
 
 
+def test_short_lines_stay_only_where_they_stand_first(spark):
+    texts = ["Read more\nsome first text here", "other words\nread  more\nlast words", "we read more\nRead more", "x\ny\nx"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: "other words\n\nlast words", 2: "we read more\n", 3: "x\ny\n"}
+
+
 def test_edited_items_are_found_and_other_texts_are_not(spark, odd_docs):
     rng = random.Random(5)
     items = [words(rng, 40) for _ in range(5)]

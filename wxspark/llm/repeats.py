@@ -6,6 +6,7 @@ whole lines would miss them: a line is also cut after about every eighth pair of
 words, chosen by the words themselves. The same passage is then cut alike
 wherever it stands. Neighbouring repeated units are put together again, and
 only runs of a least number of words count, as short ones repeat by chance.
+Whole lines are also compared with whole lines, and count whatever their length.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CUT = 8
 
 
 def _units(rows: DataFrame) -> DataFrame:
-    """doc, unit (counted from 0), begin and end (characters), words, digest."""
+    """Whole lines, and the pieces of lines: place and end in words and in characters, and digest."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,18 +37,33 @@ def _units(rows: DataFrame) -> DataFrame:
                     continue
                 new = words.newline.copy()
                 new[2:] |= shingles(words.hash, 2)[:-1] % np.uint64(CUT) == 0 if count > 2 else False
-                first = np.flatnonzero(new)
-                size = np.diff(np.append(first, count))
-                place = np.arange(count) - np.repeat(first, size)
-                weight = np.cumprod(np.full(size.max(), BASE, np.uint64))
-                digest = mix(np.add.reduceat(words.hash * weight[place], first))
-                row = np.searchsorted(words.row, first, "right") - 1
-                unit = np.arange(len(first)) - np.searchsorted(first, words.row[:-1])[row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[words.first + row]), *(pa.array(x.astype(np.int32)) for x in (unit, words.start[first], words.end[first + size - 1], size)), pa.array(digest.view(np.int64))],
-                    ["doc", "unit", "begin", "end", "words", "digest"])
-
-    return rows.mapInArrow(convert, "doc long, unit int, begin int, end int, words int, digest long")
+                for line, starts in ((False, new), (True, words.newline)):
+                    first = np.flatnonzero(starts)
+                    size = np.diff(np.append(first, count))
+                    place = np.arange(count) - np.repeat(first, size)
+                    weight = np.cumprod(np.full(size.max(), BASE, np.uint64))
+                    digest = mix(np.add.reduceat(words.hash * weight[place], first))
+                    # Mixed once more, a line never equals a piece.
+                    digest = mix(digest) if line else digest
+                    row = np.searchsorted(words.row, first, "right") - 1
+                    word = first - words.row[row]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[words.first + row]), pa.array(np.full(len(first), line)),
+                         *(pa.array(x.astype(np.int32)) for x in (word, word + size, words.start[first], words.end[first + size - 1])), pa.array(digest.view(np.int64))],
+                        ["doc", "line", "word", "last", "begin", "end", "digest"])
+
+    return rows.mapInArrow(convert, "doc long, line boolean, word int, last int, begin int, end int, digest long")
+
+
+def _joined(spans: DataFrame, *keys: str) -> DataFrame:
+    """Spans with equal ``keys`` that touch or overlap, put together."""
+    order = Window.partitionBy(*keys).orderBy("word", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", (F.col("word") > F.coalesce(before, F.lit(-1))).cast("int"))
+    spans = spans.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy(*keys, "run").agg(
+        F.min("word").alias("word"), F.max("last").alias("last"), F.min("begin").alias("begin"), F.max("end").alias("end"),
+        F.min(F.struct("word", "first"))["first"].alias("first")).drop("run")
 
 
 def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -56,21 +72,19 @@ def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", t
     Columns: ``id_col``, begin and end (characters of the text, from 0), words,
     first_doc_id and first_begin (where the passage's first unit stands first).
     The order is that of ids, then of places. A-Z count as a-z, and white space
-    within a unit does not matter. Passages of fewer than ``min_words`` words are
-    left alone. Null and empty texts have no passages. Ids are integers; rows
-    without one are left out, and rows that repeat an id count as one document.
+    within a unit does not matter. Whole lines count whatever their length;
+    passages inside lines of fewer than ``min_words`` words are left alone. Null
+    and empty texts have no passages. Ids are integers; rows without one are left
+    out, and rows that repeat an id count as one document.
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("string").alias("text"))
     units = _units(rows)
     earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "begin")).alias("first")).where("times > 1").select("digest", "first")
     again = units.join(earliest, "digest").where((F.col("doc") != F.col("first.doc")) | (F.col("begin") != F.col("first.begin")))
-    order = Window.partitionBy("doc").orderBy("unit")
-    # Neighbouring units have the same difference between unit and rank.
-    runs = again.withColumn("run", F.col("unit") - F.dense_rank().over(order))
-    runs = runs.groupBy("doc", "run").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min(F.struct("unit", "first"))["first"].alias("first"))
-    return runs.where(F.col("words") >= min_words).select(
-        F.col("doc").alias(id_col), "begin", "end", "words", F.col("first.doc").alias("first_doc_id"), F.col("first.begin").alias("first_begin"))
+    runs = _joined(again, "doc", "line").where(F.col("line") | (F.col("last") - F.col("word") >= min_words))
+    return _joined(runs, "doc").select(
+        F.col("doc").alias(id_col), "begin", "end", (F.col("last") - F.col("word")).cast("long").alias("words"),
+        F.col("first.doc").alias("first_doc_id"), F.col("first.begin").alias("first_begin"))
 
 
 def _without(text: str, spans: list[dict]) -> str:
