@@ -49,6 +49,15 @@ def test_repeated_passage_inside_other_lines_is_cut(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs).columns == odd_docs.columns
 
 
+def test_every_passage_of_forty_words_is_cut_from_its_first_to_its_last_word(spark):
+    rng = random.Random(7)
+    passages = [" ".join(words(rng, 40)) for _ in range(300)]
+    texts = [" ".join([*words(rng, 20), p, *words(rng, 20)]) for p in passages * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: texts[r.doc_id][r.begin:r.end] for r in repeats.find_repeats(docs).collect()}
+    assert found == {300 + i: p for i, p in enumerate(passages)}
+
+
 def test_short_lines_stay_only_where_they_stand_first(spark):
     texts = ["Read more\nsome first text here", "other words\nread  more\nlast words", "we read more\nRead more", "x\ny\nx"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -2,10 +2,12 @@
 
 Lines are cut into units, the units' digests grouped over all documents, and the
 earliest occurrence of each kept. Shared passages often stand inside a line, so
-whole lines would miss them: a line is also cut after about every eighth pair of
-words, chosen by the words themselves. The same passage is then cut alike
-wherever it stands. Neighbouring repeated units are put together again, and
-only runs of a least number of words count, as short ones repeat by chance.
+whole lines would miss them: a line is also cut between words, at the pair with
+the smallest hash of every few neighbouring pairs. The same passage is then cut
+alike wherever it stands, but for its first and last words. Neighbouring repeated
+units are put together again, and only runs of a least number of words count, as
+short ones repeat by chance. Both texts are then compared word by word around
+each run, to find where the passage really begins and ends.
 Whole lines are also compared with whole lines, and count whatever their length.
 """
 
@@ -15,14 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wxspark.llm.words import BASE, mix, shingles, split_words
+from wxspark.llm.words import BASE, Words, mix, shingles, split_words
 
-#: A line is cut after one in so many different pairs of words.
-CUT = 8
+#: Of so many neighbouring pairs of words in a line, one at least is parted by a cut.
+REACH = 12
+
+
+def _cuts(words: Words) -> np.ndarray:
+    """Whether a piece begins at each word; the cuts of a line depend on that line only."""
+    new = words.newline.copy()
+    if len(new) > REACH:
+        line = np.cumsum(new)
+        lowest = np.lib.stride_tricks.sliding_window_view(shingles(words.hash, 2), REACH).argmin(1)
+        at = np.arange(len(lowest)) + lowest + 1
+        new[at[line[:-REACH] == line[REACH:]]] = True
+    return new
 
 
 def _units(rows: DataFrame) -> DataFrame:
@@ -35,9 +48,7 @@ def _units(rows: DataFrame) -> DataFrame:
                 count = len(words.hash)
                 if not count:
                     continue
-                new = words.newline.copy()
-                new[2:] |= shingles(words.hash, 2)[:-1] % np.uint64(CUT) == 0 if count > 2 else False
-                for line, starts in ((False, new), (True, words.newline)):
+                for line, starts in ((False, _cuts(words)), (True, words.newline)):
                     first = np.flatnonzero(starts)
                     size = np.diff(np.append(first, count))
                     place = np.arange(count) - np.repeat(first, size)
@@ -55,36 +66,83 @@ def _units(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(convert, "doc long, line boolean, word int, last int, begin int, end int, digest long")
 
 
-def _joined(spans: DataFrame, *keys: str) -> DataFrame:
-    """Spans with equal ``keys`` that touch or overlap, put together."""
+def _joined(spans: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Spans with equal ``keys`` that touch or overlap, put together; ``more`` are further aggregates."""
     order = Window.partitionBy(*keys).orderBy("word", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", (F.col("word") > F.coalesce(before, F.lit(-1))).cast("int"))
     spans = spans.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return spans.groupBy(*keys, "run").agg(
-        F.min("word").alias("word"), F.max("last").alias("last"), F.min("begin").alias("begin"), F.max("end").alias("end"),
-        F.min(F.struct("word", "first"))["first"].alias("first")).drop("run")
+        F.min("word").alias("word"), F.max("last").alias("last"), F.min("begin").alias("begin"), F.max("end").alias("end"), *more).drop("run")
+
+
+def _around(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The words next to each place (doc, at, right) of the texts, nearest first, and the characters where they end, or on the left begin."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, places = batch.column("doc").to_pylist(), batch.column("places").to_pylist()
+            for words in split_words(batch.column("text")):
+                out = []
+                for i, (a, b) in enumerate(zip(words.row[:-1], words.row[1:]), words.first):
+                    for place in places[i]:
+                        at, right = a + place["at"], place["right"]
+                        near = np.arange(at, min(at + 2 * REACH, b)) if right else np.arange(at - 1, max(at - 2 * REACH, a) - 1, -1)
+                        out.append((ids[i], place["at"], right, words.hash[near].view(np.int64), (words.end if right else words.start)[near].astype(np.int32)))
+                kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                columns = zip(*out) if out else [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["doc", "at", "right", "hashes", "chars"])
+
+    wanted = places.distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "right")).alias("places"))
+    return rows.join(wanted, "doc").select("doc", "text", "places").mapInArrow(convert, "doc long, at int, right boolean, hashes array<long>, chars array<int>")
+
+
+def _ends(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The words before and after each run that the earlier text has there too, as spans."""
+    left = F.struct(F.col("word").alias("at"), F.lit(False).alias("right"), F.col("begin").alias("edge"), F.col("first.doc").alias("other"), F.col("first.word").alias("other_at"))
+    right = F.struct(F.col("last").alias("at"), F.lit(True).alias("right"), F.col("end").alias("edge"), F.col("final.doc").alias("other"), F.col("final.last").alias("other_at"))
+    ends = runs.select("doc", F.explode(F.array(left, right)).alias("x")).select("doc", "x.*")
+    around = _around(rows, ends.select("doc", "at", "right").union(ends.select("other", "other_at", "right")))
+    around = around.checkpoint()
+    there = around.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "right", F.col("hashes").alias("other_hashes"), F.col("chars").alias("other_chars"))
+    both = ends.join(around, ["doc", "at", "right"]).join(there, ["other", "other_at", "right"])
+    same = F.zip_with("hashes", "other_hashes", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    both = both.withColumn("same", same).withColumn("n", F.array_position("same", False).cast("int"))
+    both = both.withColumn("n", F.when(F.col("n") == 0, F.size("same")).otherwise(F.col("n") - 1)).where("n > 0")
+    n, right, at = F.col("n"), F.col("right"), F.col("at")
+    far = F.get("chars", n - 1)
+    return both.select(
+        "doc", F.when(right, at).otherwise(at - n).alias("word"), F.when(right, at + n).otherwise(at).alias("last"),
+        F.when(right, F.col("edge")).otherwise(far).alias("begin"), F.when(right, far).otherwise(F.col("edge")).alias("end"))
 
 
 def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Repeated passages, less their earliest occurrence: one row per passage.
 
     Columns: ``id_col``, begin and end (characters of the text, from 0), words,
-    first_doc_id and first_begin (where the passage's first unit stands first).
+    first_doc_id and first_begin (the document where most of the passage's units
+    stand first, and where the first of these begins there).
     The order is that of ids, then of places. A-Z count as a-z, and white space
     within a unit does not matter. Whole lines count whatever their length;
-    passages inside lines of fewer than ``min_words`` words are left alone. Null
+    passages inside lines of fewer than ``min_words`` words are left alone, and
+    those with ``min_words + 2 * REACH`` words or more are always found. Null
     and empty texts have no passages. Ids are integers; rows without one are left
     out, and rows that repeat an id count as one document.
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("string").alias("text"))
     units = _units(rows)
-    earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "begin")).alias("first")).where("times > 1").select("digest", "first")
+    earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "word", "begin", "last")).alias("first")).where("times > 1").select("digest", "first")
     again = units.join(earliest, "digest").where((F.col("doc") != F.col("first.doc")) | (F.col("begin") != F.col("first.begin")))
-    runs = _joined(again, "doc", "line").where(F.col("line") | (F.col("last") - F.col("word") >= min_words))
-    return _joined(runs, "doc").select(
+    runs = _joined(
+        again, ["doc", "line"], F.min(F.struct("word", "first"))["first"].alias("first"), F.max(F.struct("last", "first"))["first"].alias("final"),
+        F.mode("first.doc", True).alias("main"), F.collect_list("first").alias("every"))
+    runs = runs.where(F.col("line") | (F.col("last") - F.col("word") >= min_words))
+    runs = runs.withColumn("source", F.array_min(F.filter("every", lambda x: x["doc"] == F.col("main")))).drop("main", "every").checkpoint()
+    spans = runs.drop("line", "first", "final").unionByName(_ends(rows, runs.where("not line")), allowMissingColumns=True)
+    source = F.min(F.when(F.col("source").isNotNull(), F.struct("word", "source")))["source"]
+    return _joined(spans, ["doc"], source.alias("source")).select(
         F.col("doc").alias(id_col), "begin", "end", (F.col("last") - F.col("word")).cast("long").alias("words"),
-        F.col("first.doc").alias("first_doc_id"), F.col("first.begin").alias("first_begin"))
+        F.col("source.doc").alias("first_doc_id"), F.col("source.begin").alias("first_begin"))
 
 
 def _without(text: str, spans: list[dict]) -> str:
