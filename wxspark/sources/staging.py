@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wxspark.session import scratch_path
+from wxspark.session import checkpoint_root, scratch_path
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -18,3 +18,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now, keep its rows in the checkpoint folder, and forget how they were made."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
