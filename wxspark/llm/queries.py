@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.llm import language as lang_id
-from wxspark.llm import benchmark_leaks, licenses, pieces, quality, repeats, set_join, toxicity, url_rules
+from wxspark.llm import benchmark_leaks, licenses, pairwise_quality, pieces, quality, repeats, set_join, source_divergence, target_sampling, toxicity, url_rules
 from wxspark.sources.tables import read_table
 
 
@@ -79,3 +79,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that documents hold, edited copies included."""
     return benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, in proportion to how much their words resemble those of the benchmark."""
+    drawn = target_sampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of each language's sources with each other, and list those that set a source apart."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learned from labelled documents outside the held-out fold."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = lang_id.held_out(F.col("doc_id"), 5, 0)
+    scored = pairwise_quality.score(docs, pairwise_quality.learn(docs, labels.where(~held_out)), 0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
