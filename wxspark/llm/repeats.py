@@ -21,10 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wxspark.sources.staging import settle
 from wxspark.llm.words import BASE, Words, mix, shingles, split_words
 
 #: Of so many neighbouring pairs of words in a line, one at least is parted by a cut.
 REACH = 12
+#: A digest is frequent if it has more than so many of a million repeated units.
+FREQUENT = 1000
+#: Tasks among which the units of a frequent digest are dealt.
+PARTS = 64
 
 
 def _cuts(words: Words) -> np.ndarray:
@@ -39,7 +44,12 @@ def _cuts(words: Words) -> np.ndarray:
 
 
 def _units(rows: DataFrame) -> DataFrame:
-    """Whole lines, and the pieces of lines: place and end in words and in characters, and digest."""
+    """Whole lines, and the pieces of lines: doc, place, size and digest.
+
+    A place holds the words before the unit (upper half) and the characters before
+    it, a size the words and characters of the unit. Digests of lines are odd, those
+    of pieces even. Most units are sent to other machines twice, so rows are kept short.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,17 +63,46 @@ def _units(rows: DataFrame) -> DataFrame:
                     size = np.diff(np.append(first, count))
                     place = np.arange(count) - np.repeat(first, size)
                     weight = np.cumprod(np.full(size.max(), BASE, np.uint64))
-                    digest = mix(np.add.reduceat(words.hash * weight[place], first))
-                    # Mixed once more, a line never equals a piece.
-                    digest = mix(digest) if line else digest
+                    digest = mix(np.add.reduceat(words.hash * weight[place], first)) & ~np.uint64(1) | np.uint64(line)
                     row = np.searchsorted(words.row, first, "right") - 1
-                    word = first - words.row[row]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[words.first + row]), pa.array(np.full(len(first), line)),
-                         *(pa.array(x.astype(np.int32)) for x in (word, word + size, words.start[first], words.end[first + size - 1])), pa.array(digest.view(np.int64))],
-                        ["doc", "line", "word", "last", "begin", "end", "digest"])
+                    begin = words.start[first]
+                    at = (first - words.row[row] << 32) + begin
+                    span = (size << 32) + words.end[first + size - 1] - begin
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[words.first + row]), pa.array(at), pa.array(span), pa.array(digest.view(np.int64))], ["doc", "at", "size", "digest"])
+
+    return rows.mapInArrow(convert, "doc long, at long, size long, digest long")
+
+
+def _high(x: Column) -> Column:
+    return F.shiftright(x, 32).cast("int")
+
 
-    return rows.mapInArrow(convert, "doc long, line boolean, word int, last int, begin int, end int, digest long")
+def _low(x: Column) -> Column:
+    return x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+
+def _repeated(units: DataFrame) -> DataFrame:
+    """Units that are not the first with their digest: doc, line, word, last, begin, end, and first (doc, word, begin, last) of the first one.
+
+    A digest of which there are more than FREQUENT per million is dealt to PARTS
+    tasks. At most a million / FREQUENT digests are that frequent, so they are sent to all tasks.
+    """
+    earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1")
+    earliest = settle(earliest.select("digest", "times", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")))
+    total = earliest.agg(F.sum("times")).first()[0] or 0
+    is_frequent = F.col("times") > total * FREQUENT // 1_000_000
+    frequent = earliest.where(is_frequent).select("digest", F.lit(True).alias("frequent"))
+    units = units.join(F.broadcast(frequent), "digest", "left").withColumn("deal", F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "at"), F.lit(PARTS))).otherwise(0).cast("int"))
+    deals = F.when(is_frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    again = units.drop("frequent").join(earliest.select("digest", "first_doc", "first_at", F.explode(deals).alias("deal")), ["digest", "deal"])
+    again = again.where((F.col("doc") != F.col("first_doc")) | (F.col("at") != F.col("first_at")))
+    again = again.select("doc", "at", "size", (F.col("digest").bitwiseAND(F.lit(1)) == 1).alias("line"), "first_doc", "first_at").repartition("doc")
+    word, begin, first_word = _high(F.col("at")), _low(F.col("at")), _high(F.col("first_at"))
+    words = _high(F.col("size"))
+    first = F.struct(F.col("first_doc").alias("doc"), first_word.alias("word"), _low(F.col("first_at")).alias("begin"), (first_word + words).alias("last"))
+    return again.select(
+        "doc", "line", word.alias("word"), (word + words).alias("last"),
+        begin.alias("begin"), (begin + _low(F.col("size"))).alias("end"), first.alias("first"))
 
 
 def _joined(spans: DataFrame, keys: list[str], *more: Column) -> DataFrame:
@@ -77,7 +116,10 @@ def _joined(spans: DataFrame, keys: list[str], *more: Column) -> DataFrame:
 
 
 def _around(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The words next to each place (doc, at, right) of the texts, nearest first, and the characters where they end, or on the left begin."""
+    """The words next to each place (doc, at, right) of the texts, nearest first, and the characters where they end, or on the left begin.
+
+    Half of each word's hash is enough here, as only the next words of two runs that are equal already are compared.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,13 +130,13 @@ def _around(rows: DataFrame, places: DataFrame) -> DataFrame:
                     for place in places[i]:
                         at, right = a + place["at"], place["right"]
                         near = np.arange(at, min(at + 2 * REACH, b)) if right else np.arange(at - 1, max(at - 2 * REACH, a) - 1, -1)
-                        out.append((ids[i], place["at"], right, words.hash[near].view(np.int64), (words.end if right else words.start)[near].astype(np.int32)))
-                kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                        out.append((ids[i], place["at"], right, words.hash[near].astype(np.uint32).view(np.int32), (words.end if right else words.start)[near].astype(np.int32)))
+                kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int32())]
                 columns = zip(*out) if out else [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["doc", "at", "right", "hashes", "chars"])
 
     wanted = places.distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "right")).alias("places"))
-    return rows.join(wanted, "doc").select("doc", "text", "places").mapInArrow(convert, "doc long, at int, right boolean, hashes array<long>, chars array<int>")
+    return rows.join(wanted, "doc").select("doc", "text", "places").mapInArrow(convert, "doc long, at int, right boolean, hashes array<int>, chars array<int>")
 
 
 def _ends(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -130,11 +172,8 @@ def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", t
     out, and rows that repeat an id count as one document.
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("string").alias("text"))
-    units = _units(rows)
-    earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "word", "begin", "last")).alias("first")).where("times > 1").select("digest", "first")
-    again = units.join(earliest, "digest").where((F.col("doc") != F.col("first.doc")) | (F.col("begin") != F.col("first.begin")))
     runs = _joined(
-        again, ["doc", "line"], F.min(F.struct("word", "first"))["first"].alias("first"), F.max(F.struct("last", "first"))["first"].alias("final"),
+        _repeated(_units(rows)), ["doc", "line"], F.min(F.struct("word", "first"))["first"].alias("first"), F.max(F.struct("last", "first"))["first"].alias("final"),
         F.mode("first.doc", True).alias("main"), F.collect_list("first").alias("every"))
     runs = runs.where(F.col("line") | (F.col("last") - F.col("word") >= min_words))
     runs = runs.withColumn("source", F.array_min(F.filter("every", lambda x: x["doc"] == F.col("main")))).drop("main", "every").checkpoint()
