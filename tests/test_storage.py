@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxspark.operators import upsert
@@ -63,6 +64,37 @@ def test_replaying_the_same_load_does_not_repeat_untimed_rows(spark):
     assert obs.read_table(spark, path).count() == 4
 
 
+def test_a_load_that_is_cut_off_loses_nothing(spark, monkeypatch):
+    paths = [scratch_path(spark, "test-table") for _ in range(2)]
+    for path in paths:
+        obs.import_table(spark, _table(spark), path)
+    obs.upsert(spark, paths[0], _batch(spark), "t1")
+    whole = obs.write_rows
+
+    def stop_halfway(rows, path, load_id):
+        # As a crash between deleting the old files of a partition and moving the new ones in.
+        whole(rows.limit(0).unionByName(rows.where("observed_at is not null").limit(1)), path, load_id)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(obs, "write_rows", stop_halfway)
+    with pytest.raises(RuntimeError):
+        obs.upsert(spark, paths[1], _batch(spark), "t1")
+    assert obs.read_table(spark, paths[1]).count() < 4
+    monkeypatch.setattr(obs, "write_rows", whole)
+    assert obs.recover(spark, paths[1]) == obs.recover(spark, paths[0])
+    first, second = ([tuple(r) for r in obs.read_table(spark, p).orderBy("id").collect()] for p in paths)
+    assert first == second and len(first) == 4
+
+
+def test_new_ids_follow_the_highest_one_even_if_its_date_is_not_read(spark):
+    path = scratch_path(spark, "test-table")
+    late = _table(spark).withColumn("id", F.lit(900).cast("long")).withColumn("observed_at", F.lit(dt.datetime(2026, 2, 2)))
+    obs.import_table(spark, _table(spark).unionByName(late), path)
+    obs.upsert(spark, path, _batch(spark), "t1")
+    ids = [r.id for r in obs.read_table(spark, path).collect()]
+    assert len(set(ids)) == len(ids) == 5 and min(i for i in ids if i not in (1, 900)) > 900
+
+
 def test_classify_and_ids(spark):
     table = _table(spark)
     batch = _batch(spark)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wxspark.operators import history as hist
 from wxspark.operators import upsert as up
+from wxspark.operators.ranking import add_rank
 from wxspark.operators.readings import current_readings
 from wxspark.schema import DEFAULT_LOCATION, READING_COLUMNS
 from wxspark.session import scratch_path, use_utc
@@ -32,11 +33,14 @@ class IngestResult:
 
 def history_readings(payloads: DataFrame, default_location: str = DEFAULT_LOCATION) -> DataFrame:
     """Flat readings of history responses, with ``seq``, ``pos`` and their ``arrival`` rank."""
+    return add_rank(stage(history_hours(payloads, ["seq"], default_location), "history-hours"), "seq", "pos", out="arrival")
+
+
+def history_hours(payloads: DataFrame, keep: list[str], default_location: str = DEFAULT_LOCATION) -> DataFrame:
+    """Flat readings of history responses: columns ``keep`` of the response, ``pos`` in its hours, and the table columns but ``id``."""
     hours = hist.explode_history(payloads)
     hours = hist.drop_untimed_history(hist.history_to_current(hours, default_location))
-    hours = hist.archive_history(hours)
-    flat = hours.select("seq", "pos", *READING_COLUMNS[1:])
-    return hist.arrival_rank(flat)
+    return hist.archive_history(hours).select(*keep, "pos", *READING_COLUMNS[1:])
 
 
 def ingest_current_payloads(
@@ -112,16 +116,14 @@ def replay_hourly_loads(spark: SparkSession, table_path: str, payloads: DataFram
     readings = current_readings(payloads).withColumn("_hour", F.date_trunc("hour", F.col("fetched_at")))
     staged = stage(readings, "hourly-readings")
     obs.ensure_table(spark, table_path)
-    processed = staged.select("seq").distinct().count()
+    last = obs.recover(spark, table_path)
+    processed, touched = obs.batch_size(staged)
     if processed == 0:
         return 0
-    touched = obs.touched_partitions(staged)
-    last = obs.max_id(spark, table_path)
-    stored = obs.read_with_partition(spark, table_path).filter(F.col(obs.PART).isin(*touched))
-    stored = stored.select(*obs.OBSERVATION_COLUMNS)
+    stored = obs.stored_rows(spark, table_path, touched)
     key_ids, seq_ids = up.run_ids(stored.select(*up.KEY), staged, "_hour", last)
     merged = up.merge_rows(stored, staged.drop("_hour"), F.lit(last + 1), key_ids, seq_ids)
-    obs.write_rows(merged, table_path, load_id)
+    obs.replace_rows(spark, table_path, merged, load_id, last)
     return processed
 
 

@@ -6,6 +6,11 @@ rewrites only the dates its batch touches (dynamic partition overwrite).
 Readings without an event time never conflict; they go to a partition named
 for the load that wrote them (``untimed-<load>``), so replaying the same load
 replaces its own rows instead of adding them twice. One writer at a time.
+
+Replacing a partition deletes its files before the new ones are in place. So a
+load first writes its merged rows elsewhere and notes that in the table's state;
+if it is cut off, the next load, or ``recover``, replaces the partitions again. The
+state also holds the highest id given out, so a load reads only the dates it touches.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from pyspark.sql import types as T
 
 from wxspark.operators.upsert import merge_rows
 from wxspark.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, READING_COLUMNS, REPORT_COLUMNS
+from wxspark.session import scratch_path
+from wxspark.sources.table_state import delete, exists, read_state, save_state
 
 PART = "part"
 UNTIMED_PREFIX = "untimed-"
@@ -34,16 +41,9 @@ def partition_of(observed_at: Column, load_id: Column) -> Column:
     return F.coalesce(utc_date(observed_at), F.concat(F.lit(UNTIMED_PREFIX), load_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ensure_table(spark: SparkSession, path: str) -> None:
     """Create the empty, partitioned observation table when absent; safe to repeat."""
-    if _exists(spark, path):
+    if exists(spark, path):
         return
     empty = empty_rows(spark).withColumn(PART, F.lit(None).cast("string"))
     empty.write.partitionBy(PART).parquet(path)
@@ -83,20 +83,34 @@ def import_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Store an existing observation table (for example a database export) in this layout."""
     ensure_table(spark, path)
     write_rows(rows, path, "import")
+    save_state(spark, path, {"highest_id": _highest(rows)})
 
 
-def max_id(spark: SparkSession, path: str) -> int:
-    """The largest stored id, 0 for an empty table."""
-    value = read_with_partition(spark, path).agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
+def _highest(rows: DataFrame) -> int:
+    return int(rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
-def touched_partitions(readings: DataFrame) -> list[str]:
-    """The event dates a batch touches: a short list of partition names."""
-    dates = readings.filter(F.col("observed_at").isNotNull()).select(
-        utc_date(F.col("observed_at")).alias("d")
-    )
-    return sorted(r.d for r in dates.distinct().collect())
+def recover(spark: SparkSession, path: str) -> int:
+    """Finish a load that was cut off while it replaced partitions, if there is one. Returns the highest id given out."""
+    state = read_state(spark, path)
+    if "highest_id" not in state:
+        state["highest_id"] = _highest(read_with_partition(spark, path))
+    if "pending" in state:
+        write_rows(spark.read.parquet(state.pop("pending")), path, state.pop("load"))
+        save_state(spark, path, state)
+    return state["highest_id"]
+
+
+def replace_rows(spark: SparkSession, path: str, merged: DataFrame, load_id: str, highest_id: int) -> None:
+    """Replace the partitions of ``merged``, which holds all their rows, so that a crash at any time loses none."""
+    pending = scratch_path(spark, "merged")
+    merged.write.parquet(pending)
+    merged = spark.read.schema(OBSERVATION_SCHEMA).parquet(pending)
+    state = {"highest_id": max(highest_id, _highest(merged))}
+    save_state(spark, path, state | {"pending": pending, "load": load_id})
+    write_rows(merged, path, load_id)
+    save_state(spark, path, state)
+    delete(spark, pending)
 
 
 @dataclass
@@ -114,20 +128,29 @@ def upsert(spark: SparkSession, path: str, readings: DataFrame, load_id: str) ->
     Only the event dates the batch touches are read and rewritten.
     """
     ensure_table(spark, path)
+    next_id = recover(spark, path) + 1
     readings = readings.select(*READING_COLUMNS)
-    processed = readings.select("seq").distinct().count()
+    processed, touched = batch_size(readings)
     if processed == 0:
-        return LoadResult(0, [], 0)
-    touched = touched_partitions(readings)
-    next_id = max_id(spark, path) + 1
-    stored = read_with_partition(spark, path).filter(F.col(PART).isin(*touched)) if touched else None
-    if stored is None:
-        stored = empty_rows(spark)
-    merged = merge_rows(stored.select(*OBSERVATION_COLUMNS), readings, F.lit(next_id))
-    write_rows(merged, path, load_id)
+        return LoadResult(0, [], next_id)
+    merged = merge_rows(stored_rows(spark, path, touched), readings, F.lit(next_id))
+    replace_rows(spark, path, merged, load_id, next_id - 1)
     return LoadResult(processed, touched, next_id)
 
 
+def batch_size(readings: DataFrame) -> tuple[int, list[str]]:
+    """How many arrivals a batch has, and the event dates it touches: a short list of partition names."""
+    row = readings.agg(F.count_distinct("seq"), F.sort_array(F.collect_set(utc_date(F.col("observed_at"))))).first()
+    return row[0], row[1]
+
+
+def stored_rows(spark: SparkSession, path: str, dates: list[str]) -> DataFrame:
+    """The stored rows of some event dates, in table columns."""
+    if not dates:
+        return empty_rows(spark)
+    return read_with_partition(spark, path).filter(F.col(PART).isin(*dates)).select(*OBSERVATION_COLUMNS)
+
+
 def scan_observations(table: DataFrame) -> DataFrame:
     """The report's view of the table: all columns but is_day and raw, NaN read as NULL."""
     doubles = ["lat", "lon", "temp_c", "wind_kph", "pressure_mb", "precip_mm"]

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxspark.operators.readings import cleaned_current
 from wxspark.schema import MEASURES
 from wxspark.sources.staging import stage
+from wxspark.sources.table_state import exists
 from wxspark.streaming.ingest import CURRENT_LANDING_SCHEMA, read_landing
 
 # Partitions of the latest-reading table, so a batch rewrites only the buckets it changed.
@@ -32,7 +33,7 @@ def _merge_into(result_path: str, keys: list[str], partition: str):
         spark = batch.sparkSession
         batch = stage(batch, f"rollup-batch-{batch_id}")
         out = batch
-        if _exists(spark, result_path):
+        if exists(spark, result_path):
             touched = [r[0] for r in batch.select(partition).distinct().collect()]
             current = spark.read.parquet(result_path).filter(F.col(partition).isin(*touched))
             out = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
@@ -46,12 +47,6 @@ def _merge_into(result_path: str, keys: list[str], partition: str):
     return handle
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def landed_readings(spark: SparkSession, landing_path: str, files_per_batch: int | None = None, once: bool = True) -> DataFrame:
     """Streamed flat readings, one per landed row; copies are dropped if each is to count ``once``."""
     stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
