@@ -78,8 +78,9 @@ def backfill_history_payloads(
     return IngestResult(table_path, result.processed, 0)
 
 
-def _table_from(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_copy(spark: SparkSession, data_dir: str, name: str) -> str:
     """A fresh table under the checkpoint folder holding the stored observations."""
+    use_utc(spark)
     path = scratch_path(spark, name)
     obs.import_table(spark, read_table(spark, data_dir, "observations"), path)
     return path
@@ -88,7 +89,7 @@ def _table_from(spark: SparkSession, data_dir: str, name: str) -> str:
 def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed current payload into the stored table and return the table."""
     use_utc(spark)
-    path = _table_from(spark, data_dir, "observations")
+    path = table_copy(spark, data_dir, "observations")
     ingest_current_payloads(
         spark, read_table(spark, data_dir, "current_payloads"), path, "current", scratch_path(spark, "quarantine")
     )
@@ -98,7 +99,7 @@ def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed history responses into the stored table and return the table."""
     use_utc(spark)
-    path = _table_from(spark, data_dir, "observations")
+    path = table_copy(spark, data_dir, "observations")
     backfill_history_payloads(spark, read_table(spark, data_dir, "history_payloads"), path, "history")
     return obs.read_table(spark, path)
 
@@ -130,7 +131,7 @@ def replay_hourly_loads(spark: SparkSession, table_path: str, payloads: DataFram
 def ingest_hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after replaying the hourly load over every landing hour of current payloads."""
     use_utc(spark)
-    path = _table_from(spark, data_dir, "observations")
+    path = table_copy(spark, data_dir, "observations")
     replay_hourly_loads(spark, path, read_table(spark, data_dir, "current_payloads"), "hourly")
     return obs.read_table(spark, path)
 
@@ -138,7 +139,7 @@ def ingest_hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the incoming reading batch into the stored table and return the table."""
     use_utc(spark)
-    path = _table_from(spark, data_dir, "observations")
+    path = table_copy(spark, data_dir, "observations")
     obs.upsert(spark, path, read_table(spark, data_dir, "reading_batches"), "batch")
     return obs.read_table(spark, path)
 
@@ -160,7 +161,7 @@ def load_readings(spark: SparkSession, table_path: str, readings: DataFrame, loa
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming reading batch and report how many readings were processed."""
     use_utc(spark)
-    path = _table_from(spark, data_dir, "observations")
+    path = table_copy(spark, data_dir, "observations")
     processed = load_readings(spark, path, read_table(spark, data_dir, "reading_batches"), "batch")
     return spark.createDataFrame([(processed,)], "processed bigint")
 
