@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxspark.functions import json_values as jv
@@ -125,3 +127,18 @@ def payload_name_mismatches(named: DataFrame) -> DataFrame:
         F.count(F.when(F.col("name").isNull(), True)).alias("defaulted"),
     )
     return counts.filter(F.col("mismatched") > 0)
+
+
+def outages(readings: DataFrame, now: dt.datetime) -> DataFrame:
+    """Hours without a reading after a location's first one, as unbroken series: started_at, ended_at (NULL if it lasts), hours.
+
+    Hours are UTC clock hours by event time. Only those that are over at ``now``
+    count, and so do readings before it.
+    """
+    hour = F.floor(F.unix_seconds("observed_at") / 3600).alias("hour")
+    seen = readings.where(F.col("observed_at") < F.lit(now)).select("location_name", hour).distinct()
+    following = F.lead("hour").over(Window.partitionBy("location_name").orderBy("hour"))  # one row for each hour
+    gaps = seen.withColumn("next", following)
+    gaps = gaps.withColumn("hours", F.coalesce("next", F.floor(F.unix_seconds(F.lit(now)) / 3600)) - F.col("hour") - 1)
+    return gaps.where("hours > 0").select(
+        "location_name", F.timestamp_seconds((F.col("hour") + 1) * 3600).alias("started_at"), F.timestamp_seconds(F.col("next") * 3600).alias("ended_at"), "hours")

@@ -51,12 +51,15 @@ def location_days(scan: DataFrame, zone: str) -> DataFrame:
     return days.filter(F.col("dated") & (F.size("found") > 0)).select(*KEYS, "found", slots.alias("slots"))
 
 
-def daily_grid(scan: DataFrame, zone: str) -> DataFrame:
-    """The hourly slots of every location's day, gaps left NULL; blank names keep just the hours they have."""
+def daily_grid(scan: DataFrame, zone: str, *more: Column) -> DataFrame:
+    """The hourly slots of every location's day, gaps left NULL; blank names keep just the hours they have.
+
+    ``more`` are further columns made from a day's ``found`` and ``slots``.
+    """
     hours = F.when(rp.not_blank(F.col("location_name")), F.col("slots")).otherwise(F.map_keys("found"))
-    grid = location_days(scan, zone).select(*KEYS, "found", F.explode(hours).alias("hour_ts"))
+    grid = location_days(scan, zone).select(*KEYS, *more, "found", F.explode(hours).alias("hour_ts"))
     value = F.try_element_at("found", F.col("hour_ts"))
-    return grid.select(*KEYS, "hour_ts", *[value[c].alias(c) for c in VALUES], tm.local_hour(F.col("hour_ts"), F.lit(zone)).alias("hour_of_day"))
+    return grid.select(*grid.columns[:-2], "hour_ts", *[value[c].alias(c) for c in VALUES], tm.local_hour(F.col("hour_ts"), F.lit(zone)).alias("hour_of_day"))
 
 
 def daily_coverage(scan: DataFrame, zone: str) -> DataFrame:
@@ -74,3 +77,32 @@ def daily_precip_profiles(scan: DataFrame, zone: str) -> DataFrame:
 
 def dry_days(scan: DataFrame, zone: str) -> DataFrame:
     return rp.dry_day(rp.precip_by_hour(daily_grid(scan, zone), KEYS), KEYS)
+
+
+def _longest_run(days: Column) -> Column:
+    """The largest number of successive whole numbers in a sorted array, 0 if it is empty."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def add(state: Column, day: Column) -> Column:
+        run = F.when(day == state["last"] + 1, state["run"] + 1).otherwise(1)
+        return F.struct(day.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    return F.aggregate(days, start, add, lambda state: state["best"])
+
+
+def monthly_climate(scan: DataFrame, zone: str) -> DataFrame:
+    """Per location and month: days with data and their hours, usual and extreme temperatures, dry days and the longest dry spell.
+
+    Days, their temperatures and whether they were dry are those of the daily
+    reports; all come from one pass over the table. A day without data ends a dry spell.
+    """
+    grid = daily_grid(scan, zone, F.size("found").alias("hours"))
+    by_hour = grid.groupBy(*KEYS, "hour_of_day").agg(
+        F.avg("precip_mm").alias("precip_mm"), F.min("temp_c").alias("low"), F.max("temp_c").alias("high"), F.first("hours").alias("hours"))
+    days = by_hour.groupBy(*KEYS).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.first("hours").alias("hours"),
+        (~F.coalesce(F.max(F.col("precip_mm") > 0), F.lit(False))).alias("dry"))
+    dry_dates = F.sort_array(F.collect_list(F.when(F.col("dry"), F.dayofmonth("day"))))
+    return days.groupBy("location_name", F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("days"), F.sum("hours").alias("hours_with_data"), F.avg("low").alias("mean_low"), F.avg("high").alias("mean_high"),
+        F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count_if("dry").alias("dry_days"), _longest_run(dry_dates).cast("long").alias("longest_dry_spell"))

@@ -18,6 +18,7 @@ from wxspark.sources import payloads as pl
 from wxspark.sources.tables import read_table
 
 TODAY = dt.date(2026, 3, 31)
+NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +169,9 @@ SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT l
 FROM observations
 GROUP BY 1
 """
+
+
+def reporting_outages(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """When each location stopped sending readings, and for how many hours."""
+    use_utc(spark)
+    return audits.outages(read_table(spark, data_dir, "observations"), now)

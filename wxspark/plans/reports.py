@@ -295,6 +295,11 @@ def dry_days(spark: SparkSession, data_dir: str, tz: str = DEFAULT_ZONE) -> Data
     return daily.dry_days(_scan(spark, data_dir), _zone(spark, tz))
 
 
+def monthly_climate(spark: SparkSession, data_dir: str, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """Temperatures, dry days and dry spells of every location's months."""
+    return daily.monthly_climate(_scan(spark, data_dir), _zone(spark, tz))
+
+
 # Check SQL (DuckDB, tables as views) stating the result of queries that SQL can state directly.
 RECENT_OBSERVATIONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY fetched_at DESC, id DESC) AS INTEGER) AS rank,
