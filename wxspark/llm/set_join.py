@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wxspark.llm.components import components
 from wxspark.llm.select_ids import select_ids
 from wxspark.llm.words import mix, shingles, split_words
+from wxspark.sources.staging import stage
 
 #: Elements are counted by this many groups of hashes. More groups tell their frequencies apart better; the join is exact with any number.
 GROUPS = 1 << 18
@@ -127,15 +128,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     left out, and rows that repeat an id should have equal texts.
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
-    parts = _first_elements(rows, size, percent).checkpoint()
+    parts = stage(_first_elements(rows, size, percent), "first-elements")
     key = ["n", "d1", "d2"]
     same = parts.where("n > 0").groupBy(*key).agg(F.min("id").alias("class"))
-    parts = parts.join(same, key, "left").select("id", "n", F.coalesce("class", "id").alias("class"), *[F.when(F.col("id") == F.col("class"), F.col(c)).alias(c) for c in ("first", "profile")]).checkpoint()
+    parts = parts.join(same, key, "left").select("id", "n", F.coalesce("class", "id").alias("class"), *[F.when(F.col("id") == F.col("class"), F.col(c)).alias(c) for c in ("first", "profile")])
+    parts = stage(parts, "sets")
     profiles = parts.where("first is not null").select("class", "n", "profile")
 
     entries = parts.where("first is not null").select(F.col("class").alias("doc"), "n", F.posexplode("first").alias("place", "element"))
-    hubs = entries.groupBy("element").agg(F.count("*").alias("shared"), F.min(F.struct("place", "doc", "n")).alias("hub")).where("shared > 1").select("element", "hub")
-    shared = entries.join(hubs, "element").checkpoint()
+    # Dealt once, for both counting and joining; place and set size share a number on the way.
+    entries = entries.select("doc", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("n")).alias("at"), "element").repartition("element")
+    hubs = entries.groupBy("element").agg(F.count("*").alias("shared"), F.min(F.struct("at", "doc")).alias("hub")).where("shared > 1")
+    shared = entries.join(hubs.select("element", F.col("hub.doc").alias("hub_doc"), F.col("hub.at").alias("hub_at")), "element")
+
+    def apart(at: str) -> list[Column]:
+        return [F.shiftright(at, 32).alias("place"), F.col(at).bitwiseAND(F.lit(0xFFFFFFFF)).alias("n")]
+
+    shared = stage(shared.select("element", "doc", *apart("at"), F.struct(F.col("hub_doc").alias("doc"), *apart("hub_at")).alias("hub")), "shared-elements")
     hub = F.col("hub")
     pairs = shared.where((F.col("doc") != hub["doc"]) & _may_match(F.col("n"), F.col("place"), hub["n"], hub["place"], percent))
     pairs = pairs.select(F.least("doc", hub["doc"]).alias("a"), F.greatest("doc", hub["doc"]).alias("b")).distinct()
@@ -145,8 +154,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     labelled = shared.select("element", "doc", "n", "place").join(joined, F.col("doc") == F.col("node"), "left")
     labelled = labelled.select("element", "doc", "n", "place", F.coalesce("component", "doc").alias("group"))
     # Elements whose documents are not all connected yet, and the group that has most to do with them.
-    apart = labelled.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct("place", "doc", "group"))["group"].alias("main")).where("low < high").select("element", "main")
-    open_ = labelled.join(apart, "element").checkpoint()
+    unfinished = labelled.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct("place", "doc", "group"))["group"].alias("main")).where("low < high").select("element", "main")
+    open_ = labelled.join(unfinished, "element").checkpoint()
     other = open_.where("group <> main").select("element", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "place", "group")])
     rest = open_.join(other, "element").where(
         (F.col("group") != F.col("group2")) & _may_match(F.col("n"), F.col("place"), F.col("n2"), F.col("place2"), percent))
