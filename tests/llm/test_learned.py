@@ -53,3 +53,8 @@ def test_best_branch_is_formatted_and_read_back(spark):
     read = chats.select("tree", reply_trees.read_turns(F.col("chat")).alias("turns"), reply_trees.read_learned(F.col("chat"), F.col("loss")).alias("learned"))
     found = {r.tree: ([(t.role, t.text) for t in r.turns], r.learned) for r in read.collect()}
     assert found == {1: ([("user", "q<|im_end|><\\|"), ("assistant", "b\\"), ("us\ner", "")], ["b\\"]), 2: ([("", "r")], [])}
+
+
+def test_numbers_and_signs_are_no_letters():
+    parser = language.CrossParser({"en": "the sun and the rain", "de": "die Sonne und der Regen"})
+    assert parser.predict(["½ ² ⅷ 12 _", "", None, "½ und"])[0] == ["und", "und", "und", "de"]

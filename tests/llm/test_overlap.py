@@ -89,3 +89,14 @@ def test_item_with_every_fifth_word_changed_is_found_beside_exact_copies(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect())
     assert found == [(0, 0), (0, 0), (1, 1), (1, 1), (2, 2), (2, 2), (3, 0), (4, 1), (5, 2)]
+
+
+def test_frequent_lines_are_dealt_to_many_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, f"Line {i} alone\nThe same line in all\n{i // 2} in two") for i in range(40)], "doc_id long, text string")
+
+    def found():
+        return sorted(tuple(r) for r in repeats.find_repeats(rows).collect())
+
+    whole = found()
+    monkeypatch.setattr(repeats, "FREQUENT", 1_000_000)
+    assert whole == found() and len(whole) == 39  # the last two lines of a document touch

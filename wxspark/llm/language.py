@@ -9,7 +9,6 @@ the work is done by array lookups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: Characters of text that are parsed as one piece; a phrase ends at its end.
 PIECE = 512
@@ -50,7 +48,7 @@ class CrossParser:
         self.languages = sorted(samples)
         size = min([sample_chars, *(len(s) for s in samples.values())])
         cut = {lang: samples[lang][:size].lower() for lang in self.languages}
-        chars = sorted({c for s in cut.values() for c in s if LETTER.match(c)})
+        chars = sorted({c for s in cut.values() for c in s if c.isalpha()})
         #: Symbols: 0 pads, 1 is white space and all else that is no known letter.
         self.symbol = np.ones(0x110000, np.uint8 if len(chars) < 250 else np.uint16)
         for i, c in enumerate(chars):
@@ -127,7 +125,7 @@ class CrossParser:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text, and by what share it beats the next one."""
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if known and self.languages:
             rate = self.phrases([texts[i] for i in known])
