@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from wxspark.llm.components import components
 from wxspark.llm.select_ids import select_ids
 from wxspark.llm.words import mix, shingles, split_words
-from wxspark.sources.staging import stage
 
 #: Elements are counted by this many groups of hashes. More groups tell their frequencies apart better; the join is exact with any number.
 GROUPS = 1 << 18
@@ -128,11 +127,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     left out, and rows that repeat an id should have equal texts.
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
-    parts = stage(_first_elements(rows, size, percent), "first-elements")
+    parts = _first_elements(rows, size, percent).checkpoint()
     key = ["n", "d1", "d2"]
     same = parts.where("n > 0").groupBy(*key).agg(F.min("id").alias("class"))
     parts = parts.join(same, key, "left").select("id", "n", F.coalesce("class", "id").alias("class"), *[F.when(F.col("id") == F.col("class"), F.col(c)).alias(c) for c in ("first", "profile")])
-    parts = stage(parts, "sets")
+    parts = parts.checkpoint()
     profiles = parts.where("first is not null").select("class", "n", "profile")
 
     entries = parts.where("first is not null").select(F.col("class").alias("doc"), "n", F.posexplode("first").alias("place", "element"))
@@ -144,7 +143,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     def apart(at: str) -> list[Column]:
         return [F.shiftright(at, 32).alias("place"), F.col(at).bitwiseAND(F.lit(0xFFFFFFFF)).alias("n")]
 
-    shared = stage(shared.select("element", "doc", *apart("at"), F.struct(F.col("hub_doc").alias("doc"), *apart("hub_at")).alias("hub")), "shared-elements")
+    shared = shared.select("element", "doc", *apart("at"), F.struct(F.col("hub_doc").alias("doc"), *apart("hub_at")).alias("hub")).checkpoint()
     hub = F.col("hub")
     pairs = shared.where((F.col("doc") != hub["doc"]) & _may_match(F.col("n"), F.col("place"), hub["n"], hub["place"], percent))
     pairs = pairs.select(F.least("doc", hub["doc"]).alias("a"), F.greatest("doc", hub["doc"]).alias("b")).distinct()
