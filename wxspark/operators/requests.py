@@ -44,14 +44,21 @@ def by_location(rows: DataFrame) -> DataFrame:
 def capped_rows(scan: DataFrame, requests: DataFrame) -> DataFrame:
     """For requests with a row cap, their newest ``row_limit`` rows.
 
-    Rows are ranked once per location. The largest cap bounds the ranks, so each
-    partition keeps at most that many rows of a location before the shuffle.
+    Rows are counted per location and minute of the fetch first. A row's rank is
+    the number of rows in newer minutes plus its place within its own minute, so
+    however large a cap is, no task sorts more than the rows of one minute.
     """
     limits = requests.filter(F.col("row_limit").isNotNull()).select("request_id", "location", "row_limit")
-    cap = limits.agg(F.max("row_limit")).first()[0] or 0
-    asked = by_location(scan).join(limits.select("location").distinct(), "location", "left_semi")
-    top = rp.newest(asked, ["location"], cap).join(limits, "location")
-    return top.filter(F.col("_rn") <= F.col("row_limit")).select("request_id", *scan.columns)
+    caps = limits.groupBy("location").agg(F.max("row_limit").alias("_cap"))
+    # Rows without a fetch time are the oldest.
+    minute = F.coalesce(F.date_trunc("minute", "fetched_at"), F.to_timestamp(F.lit("0001-01-01 00:00:00")))
+    asked = by_location(scan).withColumn("_minute", minute)
+    counts = asked.join(caps, "location").groupBy("location", "_cap", "_minute").count()
+    before = Window.partitionBy("location").orderBy(F.col("_minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    newer = counts.withColumn("_newer", F.coalesce(F.sum("count").over(before), F.lit(0))).filter(F.col("_newer") < F.col("_cap"))
+    place = F.row_number().over(Window.partitionBy("location", "_minute").orderBy(*rp.latest_first()))
+    ranked = asked.join(newer.select("location", "_minute", "_newer"), ["location", "_minute"]).withColumn("_rn", F.col("_newer") + place)
+    return ranked.join(limits, "location").filter(F.col("_rn") <= F.col("row_limit")).select("request_id", *scan.columns)
 
 
 def request_frame(scan: DataFrame, requests: DataFrame) -> DataFrame:
