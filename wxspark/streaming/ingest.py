@@ -7,7 +7,8 @@ updates its key. A micro-batch replayed after a failure upserts the same keyed
 rows again, which changes nothing, and replaces (rather than repeats) its own
 untimed rows, because those are stored under the ids of the checkpoint and the
 micro-batch. A current payload landed twice counts once, whichever micro-batches
-hold the copies; for that the stream's state remembers every ``seq``.
+hold the copies; for that the stream keeps the ranges of ``seq`` it has loaded
+(``wxspark.streaming.seen``) beside its progress.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from wxspark.schema import DEFAULT_LOCATION
 from wxspark.sources import observations as obs
 from wxspark.sources.payloads import quarantine
 from wxspark.sources.staging import stage
+from wxspark.streaming.seen import drop_seen, note_seen, seen_ranges
 
 CURRENT_LANDING_SCHEMA = T.StructType(
     [
@@ -85,15 +87,19 @@ def ingest_current_stream(
     ``interval``, like the hourly schedule.
     """
     obs.ensure_table(spark, table_path)
+    seen_path = f"{checkpoint_path.rstrip('/')}-seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = seen_ranges(batch.sparkSession, seen_path, batch_id)
+        batch = stage(drop_seen(batch, seen), f"stream-arrivals-{batch_id}")
         if quarantine_path:
             bad = quarantine(batch, "current")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         staged = stage(current_readings(batch, default_location), f"stream-readings-{batch_id}")
         obs.upsert(batch.sparkSession, table_path, staged, _load_id(checkpoint_path, batch_id))
+        note_seen(batch, seen, seen_path, batch_id)
 
-    stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch).dropDuplicates(["seq"])
+    stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
     return _run(stream, handle, checkpoint_path, available_now, interval)
 
 
