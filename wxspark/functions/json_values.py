@@ -110,8 +110,3 @@ def is_json_object(body: Column) -> Column:
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
     whole = F.try_variant_get(listed, "$[1]", "string") == mark
     return F.coalesce(whole & F.regexp_like(body, F.lit("^[ \\t\\n\\r]*\\{")), F.lit(False))
-
-
-def parse_object(body: Column) -> Column:
-    """The body as a variant when it is a valid JSON object, else NULL."""
-    return F.when(is_json_object(body), F.try_parse_json(body))

@@ -1,7 +1,7 @@
 """Cleaning of landed weather payloads: typed extraction, validation and flattening.
 
 Each operator takes a DataFrame carrying a ``payload`` variant column (see
-``wxspark.sources.payloads.parse_payloads``) and adds typed columns. No row is
+``wxspark.sources.payloads.valid_payloads``) and adds typed columns. No row is
 ever dropped for a bad value: a value that fails its rule becomes NULL. All
 expressions are built-in Spark functions, so a whole cleaning chain compiles
 into one code-generated stage.
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.functions import json_values as jv
-from wxspark.schema import DEFAULT_LOCATION, IS_DAY_DOMAIN, KNOWN_KEYS, RANGES
+from wxspark.schema import DEFAULT_LOCATION, IS_DAY_DOMAIN, RANGES
 
 # JSON paths of the fields read from a current payload.
 DOUBLE_FIELDS = {
@@ -226,6 +226,3 @@ def flatten_observations(df: DataFrame, fetched_at: Column, payload: str = "payl
 def unknown_keys(section_map: Column, known: list[str]) -> Column:
     """Keys of a map<string,variant> section that the cleaning rules do not read."""
     return F.filter(F.map_keys(section_map), lambda k: ~k.isin(*known))
-
-
-KNOWN_SECTION_KEYS = KNOWN_KEYS

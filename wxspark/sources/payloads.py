@@ -25,13 +25,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def parse_payloads(df: DataFrame, body: str = "body", out: str = "payload") -> DataFrame:
-    """Add the parsed body as a variant (NULL when invalid) and a ``valid`` flag."""
-    return df.withColumn("valid", jv.is_json_object(F.col(body))).withColumn(
-        out, F.when(F.col("valid"), F.try_parse_json(F.col(body)))
-    )
-
-
 def valid_payloads(df: DataFrame, body: str = "body", out: str = "payload") -> DataFrame:
     """Only the rows whose body is a valid JSON object, with the parsed ``payload``."""
     df = spread(df)
