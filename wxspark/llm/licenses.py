@@ -4,7 +4,8 @@ The hash of every two neighbouring words in a document is joined with the places
 where a template holds the same two words. A hit's diagonal is its place in the document less its
 place in the template, so the hits of one copied passage share a diagonal, or
 lie on neighbouring ones where words were put in or left out. Hits are counted
-by diagonal, near diagonals merged to spans, and the spans verified.
+by diagonal, near diagonals merged to spans, and the spans verified: only hits
+that stand in the template's order count, each place of the template once.
 
 Short names (``apache license``) count where all their words follow each other.
 Longer texts count where enough of the template's words are found in order.
@@ -12,10 +13,13 @@ Longer texts count where enough of the template's words are found in order.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -33,6 +37,20 @@ TEXTS = {
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def longest_in_order(places: list[int]) -> int:
+    """The most places that can be picked from left to right so that each is larger than the one before."""
+    ends: list[int] = []  # the smallest last place of a pick of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
+
+@F.pandas_udf(IntegerType())
+def _in_order(places: pd.Series) -> pd.Series:
+    return places.map(longest_in_order)
+
+
 def _with_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.translate(F.coalesce(docs[text_col].cast("string"), F.lit("")), UPPER, LOWER)
     return docs.select(docs[id_col].alias("id"), F.array_remove(F.split(text, NOT_WORD), "").alias("words"))
@@ -58,7 +76,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     from 0) and share (of the template's word pairs found, 0 to 1).
 
     Diagonals up to ``max_shift`` words apart make one span of a text template;
-    it counts from ``min_share`` on. Null and empty texts give no row. Rows that
+    it counts where ``min_share`` of the template is found in order. Null and empty texts give no row. Rows that
     repeat an id are scanned together, so ids should be unique.
     """
     words = _with_words(docs, id_col, text_col)
@@ -66,19 +84,25 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     pairs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
     places = F.broadcast(templates(docs, phrases, texts))
     hits = words.select("id", F.posexplode(pairs).alias("at", "pair")).join(places, "pair")
-    diagonal = hits.groupBy("id", "template", "label", "exact", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.countDistinct("place").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    # A diagonal holds each place of a template once, so its list is never longer than the template.
+    diagonal = hits.groupBy("id", "template", "label", "exact", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("at").alias("hits"))
+    diagonal = diagonal.select("*", F.size("hits").alias("votes"), F.array_min("hits").alias("first"), F.array_max("hits").alias("last"))
     names = diagonal.where(F.col("exact") & (F.col("votes") == F.col("size") - 1))
     names = names.select("id", "label", "exact", "first", "last", F.lit(1.0).alias("share"))
 
     order = Window.partitionBy("id", "template").orderBy("diagonal")
     near = diagonal.where(~F.col("exact")).withColumn("starts", (F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order), F.lit(max_shift + 1)) > max_shift).cast("int"))
     near = near.withColumn("span", F.sum("starts").over(order))
-    spans = near.groupBy("id", "template", "label", "exact", "size", "span").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-    share = F.least(F.col("votes") / (F.col("size") - 1), F.lit(1.0))
-    spans = spans.where((share >= min_share) & (F.col("last") - F.col("first") < 2 * F.col("size")))
-    found = names.unionByName(spans.select("id", "label", "exact", "first", "last", share.alias("share")))
+    whole = Window.partitionBy("id", "template", "span")
+    near = near.withColumns({"votes": F.sum("votes").over(whole), "first": F.min("first").over(whole), "last": F.max("last").over(whole)})
+    # Only spans that can reach the share, and are about as long as their template, are gathered and verified.
+    near = near.where((F.col("votes") >= min_share * (F.col("size") - 1)) & (F.col("last") - F.col("first") < 2 * F.col("size")))
+    # At one word of the text, later places of the template come first, so no more than one of them counts.
+    read = F.transform("hits", lambda at: F.struct(at.alias("at"), (F.col("diagonal") - at).alias("back")))
+    spans = near.groupBy("id", "template", "label", "exact", "size", "span", "first", "last").agg(F.sort_array(F.flatten(F.collect_list(read))).alias("read"))
+    places = F.transform("read", lambda hit: -hit["back"])
+    spans = spans.withColumn("share", _in_order(places) / (F.col("size") - 1)).where(F.col("share") >= min_share)
+    found = names.unionByName(spans.select("id", "label", "exact", "first", "last", "share"))
     return found.select(F.col("id").alias(id_col), "label", "exact", F.col("first").cast("long").alias("first_word"), (F.col("last") + 1).cast("long").alias("last_word"), "share")
 
 
