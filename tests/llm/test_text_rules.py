@@ -35,6 +35,28 @@ def test_long_texts_almost_without_common_words_are_dropped(spark):
     assert {r.doc.doc_id for r in quality.judge(docs).where("not kept").collect()} == {99}
 
 
+def test_good_texts_of_rare_languages_are_kept(spark):
+    # Made-up prose, one text for each of two languages beside many English ones.
+    italian = """La mattina presto il mercato del paese si riempie di gente che viene dalle colline con la frutta e il pane.
+        Mia nonna comprava sempre le pesche da un vecchio contadino, perché diceva che erano le più dolci della valle. Poi tornavamo a casa
+        lungo il fiume, e lei mi raccontava di quando era giovane e il ponte non c'era ancora."""
+    polish = """Wczesnym rankiem wyszliśmy z domu, żeby zdążyć na pierwszy pociąg do Krakowa. Na peronie było zimno i prawie pusto,
+        tylko stary kolejarz pił herbatę z termosu i patrzył na tory. Kiedy pociąg wreszcie przyjechał, znaleźliśmy miejsca przy oknie
+        i przez całą drogę oglądaliśmy pola, które powoli budziły się w słońcu, oraz małe wioski za lasem."""
+    english = "The road to the village was long and the rain had made it soft, so that we walked in the grass beside it for most of the way. " * 2
+    english += "It is said that a man of the old mill still waits for the river to turn, and on quiet nights he can be heard at the wheel."
+    docs = spark.createDataFrame([(i, english, "en") for i in range(20)] + [(50, italian, "it"), (51, polish, "pl"), (52, english, None)], "doc_id long, text string, lang string")
+    judged = {r.doc.doc_id: r for r in quality.judge(docs, limits=quality.Limits(max_repeat_percent=100)).collect()}
+    assert judged[50].kept and judged[51].kept and judged[52].kept
+    assert judged[50].word_distance < 0.01
+
+
+def test_without_any_known_language_only_the_base_rules_count(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60)), None), (2, "too short", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc.doc_id: (r.kept, r.word_distance) for r in quality.judge(docs).collect()} == {1: (True, None), 2: (False, None), 3: (False, None)}
+    assert quality.judge(docs.limit(0)).count() == 0
+
+
 def test_license_names_and_texts(spark):
     quoted = licenses.TEXTS["mit"].split()
     del quoted[9]  # a word is missing

@@ -1,13 +1,14 @@
 """Quality rules: documents whose make-up diverges from that of their language.
 
 Two histograms describe a document: its characters by class, and its words, with
-a bin for each of the most common function words and one for all others. Each is compared with the same histogram of every
-reference language by Jensen-Shannon distance (0: equal, 1: nothing shared), and
-the nearest language counts. Short documents have noisy histograms, so each test
-applies from a minimum number of characters or words on.
+a bin for each of a language's most common words and one for all others. Each is
+compared with the same histogram of every language of the corpus by Jensen-Shannon
+distance (0: equal, 1: nothing shared), and the nearest language counts. Short
+documents have noisy histograms, so each test applies from a minimum number of
+characters or words on.
 
 All work is done by built-in column functions, within each row; the references
-are sums over all documents of a language.
+are counts of words over all documents of a language.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from wxspark.sources.staging import settle
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -26,13 +30,6 @@ CLASSES = {
     "digit": "0123456789",
     "mark": "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~",
 }
-#: The most frequent function words of each reference language.
-FUNCTION_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist", "des", "auf"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "del", "se", "las", "por"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "est", "que"],
-}
 
 
 @dataclass(frozen=True)
@@ -43,52 +40,61 @@ class Limits:
     max_repeat_percent: int = 50  # of words in three-word windows found more than once
     min_chars: int = 200  # for the test of character classes
     max_class_distance: float = 0.3
-    min_words_compared: int = 50  # words of any kind, for the test of function words
+    min_words_compared: int = 50  # words of any kind, for the test of common words
     max_word_distance: float = 0.25
 
 
-def _listed() -> list[str]:
-    return sorted({w for words in FUNCTION_WORDS.values() for w in words})
+@dataclass(frozen=True)
+class Reference:
+    """What is usual in a language."""
 
+    classes: list[float]  # share of each class of characters
+    words: list[str]  # the most common words, lower-cased
+    word_shares: list[float]  # share of each of them, and of all other words
 
-def _histograms(docs: DataFrame, text_col: str) -> DataFrame:
-    """doc (the whole input row), text, words, dense (all words joined), classes, function_words."""
-    listed = _listed()
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("words", F.array_remove(F.split("text", BLANK), ""))
-    rows = rows.withColumn("dense", F.array_join("words", ""))
-    rows = rows.withColumn("found", F.filter(F.transform("words", F.lower), lambda w: w.isin(listed)))
-    found = F.col("found")
-    counts = [F.length("dense") - F.length(F.translate("dense", c, "")) for c in CLASSES.values()]
-    rows = rows.withColumn("some", F.array(*counts))
-    rest = F.length("dense") - F.aggregate("some", F.lit(0), lambda a, b: a + b)
-    every = F.array(*[F.lit(w) for w in listed])
-    return rows.select(
-        "doc", "text", "words", "dense", F.concat("some", F.array(rest)).alias("classes"),
-        F.concat(F.transform(every, lambda w: F.size(found) - F.size(F.array_remove(found, w))), F.array(F.size("words") - F.size(found))).alias("function_words"))
+
+def _class_sizes(text: str) -> list[Column]:
+    """How many characters of a column fall into each class."""
+    sizes = [F.length(text) - F.length(F.translate(text, c, "")) for c in CLASSES.values()]
+    return [*sizes, F.length(F.translate(text, "".join(CLASSES.values()), ""))]
 
 
-def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, dict[str, list[float]]]:
-    """The shares of each histogram's bins per reference language, over all its documents.
+def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", common: int = 12) -> dict[str, Reference]:
+    """What is usual in each language of ``lang_col``, over all its documents, with its ``common`` most frequent words.
 
-    Documents of other or unknown languages are left out, and so is a language
-    without any function word.
+    Documents without a language are left out, and so is a language without any
+    word. Common words have a letter; of equally frequent ones, the first in the alphabet counts.
     """
-    rows = _histograms(docs.where(docs[lang_col].isin([*FUNCTION_WORDS])), text_col)
-    sizes = {"classes": len(CLASSES) + 1, "function_words": len(_listed()) + 1}
-    sums = [F.sum(F.col(k)[i].cast("double")).alias(f"{k}_{i}") for k, n in sizes.items() for i in range(n)]
+    words = docs.select(docs[lang_col].cast("string").alias("lang"), F.explode(F.split(docs[text_col].cast("string"), BLANK)).alias("word"))
+    counts = settle(words.where("lang is not null and word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")))
+    sums = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.array(*[F.sum(size * F.col("n")) for size in _class_sizes("word")]).alias("classes"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = counts.where(F.col("word").rlike(r"\p{L}")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n")).withColumn("place", place).where(F.col("place") <= common)
+    # Both results have a few rows for each language.
+    found: dict[str, dict[str, int]] = {}
+    for row in frequent.orderBy("lang", "place").collect():
+        found.setdefault(row["lang"], {})[row["word"]] = row["n"]
     learned = {}
-    for row in rows.groupBy(F.col("doc")[lang_col].alias("lang")).agg(*sums).collect():  # a row for each language
-        counts = {k: [row[f"{k}_{i}"] for i in range(n)] for k, n in sizes.items()}
-        if sum(counts["classes"]) and sum(counts["function_words"][:-1]):
-            learned[row["lang"]] = {k: [x / sum(c) for x in c] for k, c in counts.items()}
+    for row in sums.orderBy("lang").collect():
+        top = found.get(row["lang"], {})
+        learned[row["lang"]] = Reference(
+            [x / sum(row["classes"]) for x in row["classes"]], [*top], [x / row["n"] for x in (*top.values(), row["n"] - sum(top.values()))])
     return learned
 
 
-def _distance(counts: str, shares: list[float]) -> Column:
-    """Jensen-Shannon distance between ``counts``, whose sum is in column total, and ``shares``."""
+def _histograms(docs: DataFrame, text_col: str, listed: list[str]) -> DataFrame:
+    """doc (the whole input row), text, words, dense (all words joined), classes, listed (how often each listed word occurs)."""
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("words", F.array_remove(F.split("text", BLANK), ""))
+    rows = rows.withColumn("dense", F.array_join("words", ""))
+    rows = rows.withColumn("found", F.filter(F.transform("words", F.lower), lambda w: w.isin(listed)))
+    found = F.col("found")
+    times = F.transform(F.array(*[F.lit(w) for w in listed]), lambda w: F.size(found) - F.size(F.array_remove(found, w)))
+    return rows.select("doc", "text", "words", "dense", F.array(*_class_sizes("dense")).alias("classes"), times.alias("listed"))
+
 
-    total = F.col("total")
+def _distance(counts: Column, total: Column, shares: list[float]) -> Column:
+    """Jensen-Shannon distance between ``counts``, whose sum is ``total``, and ``shares``."""
 
     def part(p: Column, middle: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
@@ -127,20 +133,26 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", limit
     document is too short for the test or no reference exists), kept.
     A null text has no words; a document without words is never kept.
     """
-    references = learn_references(docs, text_col, lang_col)
-    rows = _repeated_words(_histograms(docs, text_col))
+    references = learn_references(docs, text_col, lang_col).values()
+    listed = sorted({w for r in references for w in r.words})
+    rows = _repeated_words(_histograms(docs, text_col, listed))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.regexp_replace(x, BLANK, "")) > 0)
     rows = rows.withColumn("lines", lines)
     rows = rows.select(
-        "doc", "classes", "function_words", "n_repeat_words",
+        "doc", "classes", "listed", "n_repeat_words",
         F.size("words").cast("long").alias("n_words"), F.length("dense").cast("long").alias("word_chars"),
         F.regexp_count("dense", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
-    for name, counts, least in (("class_distance", "classes", limits.min_chars), ("word_distance", "function_words", limits.min_words_compared)):
-        rows = rows.withColumn("total", F.aggregate(counts, F.lit(0), lambda a, b: a + b))
-        near = [_distance(counts, r[counts]) for r in references.values()]
-        nearest = F.array_min(F.array(*near)) if near else F.lit(None).cast("double")
-        rows = rows.withColumn(name, F.when(F.col("total") >= least, nearest))
+
+    def common_words(reference: Reference) -> Column:
+        times = [F.get("listed", F.lit(listed.index(w))) for w in reference.words]
+        return F.array(*times, F.col("n_words") - sum(times))
+
+    by_class = [_distance(F.col("classes"), F.col("word_chars"), r.classes) for r in references]
+    by_word = [_distance(common_words(r), F.col("n_words"), r.word_shares) for r in references]
+    for name, distances, enough in (
+            ("class_distance", by_class, F.col("word_chars") >= limits.min_chars), ("word_distance", by_word, F.col("n_words") >= limits.min_words_compared)):
+        rows = rows.withColumn(name, F.when(enough, F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")))
     failed = (F.col("n_words") < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     diverges = (F.coalesce("class_distance", F.lit(0.0)) > limits.max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > limits.max_word_distance)
