@@ -1,10 +1,11 @@
 """Streaming rollups of landed current payloads, kept in small result tables.
 
-Both queries run stateful aggregations in update mode; each micro-batch
-writes only the groups it changed into a Parquet result table. There is no
-watermark, as a payload may arrive in a file days after it landed and still
-counts. So the state holds every group, and for the hourly means every ``seq``
-seen, since a row may be landed twice.
+There is no watermark, as a payload may arrive in a file days after it landed and
+still counts. For the hourly means, each micro-batch writes the sums of its own
+readings to a folder of its own, and the means are taken over all of them: no
+earlier result is rewritten, and a micro-batch that runs again replaces only what it
+wrote. A row that lands twice is told by the ranges of ``seq`` seen before. The
+latest readings are a stateful aggregation with one row of state for each location.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from wxspark.schema import MEASURES
 from wxspark.sources.staging import stage
 from wxspark.sources.table_state import exists
 from wxspark.streaming.ingest import CURRENT_LANDING_SCHEMA, read_landing
+from wxspark.streaming.seen import drop_seen, note_seen, seen_ranges
 
 # Partitions of the latest-reading table, so a batch rewrites only the buckets it changed.
 RESULT_BUCKETS = 16
@@ -47,32 +49,39 @@ def _merge_into(result_path: str, keys: list[str], partition: str):
     return handle
 
 
-def landed_readings(spark: SparkSession, landing_path: str, files_per_batch: int | None = None, once: bool = True) -> DataFrame:
-    """Streamed flat readings, one per landed row; copies are dropped if each is to count ``once``."""
-    stream = read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
-    return cleaned_current(stream.dropDuplicates(["seq"]) if once else stream)
+def add_hours(batch: DataFrame, batch_id: int, result_path: str, seen_path: str) -> None:
+    """Write the sums of one micro-batch's readings per location and UTC fetch hour. Doing it again changes nothing."""
+    seen = seen_ranges(batch.sparkSession, seen_path, batch_id)
+    batch = stage(drop_seen(batch, seen), f"rollup-arrivals-{batch_id}")
+    # A current reading's fetch time is its landing time.
+    hours = cleaned_current(batch).groupBy("location_name", F.window("landed_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.sum(F.col(m).cast("double")).alias(f"{m}_sum") for m in MEASURES],
+        *[F.count(m).alias(f"{m}_count") for m in MEASURES],
+        F.max(F.when(F.col("condition_text").isNotNull(), F.struct("seq", "condition_text"))).alias("latest"),
+    )
+    hours.withColumn("hour_ts", F.col("w.start")).drop("w").write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+    note_seen(batch, seen, seen_path, batch_id)
+
+
+def hourly_means(spark: SparkSession, result_path: str) -> DataFrame:
+    """Hourly means per location and UTC fetch hour, with the condition of the latest arrival that has one, from all sums written so far."""
+    total = spark.read.parquet(result_path).groupBy("location_name", "hour_ts").agg(
+        F.sum("readings").alias("readings"),
+        *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(m) for m in MEASURES],
+        F.max("latest")["condition_text"].alias("condition_text"),
+    )
+    return total.select("location_name", "hour_ts", "readings", *MEASURES, "condition_text")
 
 
 def stream_hourly_rollup(
     spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Hourly means per location and UTC fetch hour, with the condition of the latest arrival that has one."""
-    readings = landed_readings(spark, landing_path, files_per_batch)
-    # A current reading's fetch time is its landing time.
-    hour = F.window("landed_at", "1 hour")
-    cond = F.col("condition_text")
-    agg = readings.groupBy("location_name", hour.alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        *[F.avg(F.col(m).cast("double")).alias(m) for m in MEASURES],
-        F.max_by(cond, F.when(cond.isNotNull(), F.col("seq"))).alias("condition_text"),
-    )
-    rows = agg.select(
-        "location_name", F.col("w.start").alias("hour_ts"), "readings", *MEASURES, "condition_text",
-        F.to_date("w.start").cast("string").alias("hour_date"),
-    )
+    """Keep the sums behind ``hourly_means`` up to date as payloads land."""
+    seen_path = f"{checkpoint_path.rstrip('/')}-seen"
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(_merge_into(result_path, ["location_name", "hour_ts"], "hour_date"))
+        read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_hours(batch, batch_id, result_path, seen_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -83,7 +92,7 @@ def stream_latest_per_location(
     spark: SparkSession, landing_path: str, result_path: str, checkpoint_path: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """The most recently arrived reading of every location."""
-    readings = landed_readings(spark, landing_path, files_per_batch, once=False)
+    readings = cleaned_current(read_landing(spark, landing_path, CURRENT_LANDING_SCHEMA, files_per_batch))
     cols = ["seq", "fetched_at", "observed_at", "temp_c", "humidity", "wind_kph", "pressure_mb", "precip_mm", "condition_text"]
     latest = readings.groupBy("location_name").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("r"))
     bucket = F.pmod(F.xxhash64("location_name"), F.lit(RESULT_BUCKETS)).cast("string").alias("bucket")
