@@ -24,7 +24,7 @@ def data(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", ["filter_selected_locations"])
+@pytest.mark.parametrize("query", ["report_frame", "filter_selected_locations"])
 def test_no_task_makes_the_rows_of_all_requests(spark, data, monkeypatch, query):
     monkeypatch.setattr(rq, "ROWS_A_TASK", 100, raising=False)
     made = [len(part) for part in getattr(reports, query)(spark, data).select("request_id").rdd.glom().collect()]
