@@ -1,5 +1,6 @@
 """Many report requests over one table: the work is dealt to tasks, and rows are not shuffled once per request."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -29,3 +30,10 @@ def test_no_task_makes_the_rows_of_all_requests(spark, data, monkeypatch, query)
     monkeypatch.setattr(rq, "ROWS_A_TASK", 100, raising=False)
     made = [len(part) for part in getattr(reports, query)(spark, data).select("request_id").rdd.glom().collect()]
     assert sum(made) == 60 * 20 and max(made) <= 400
+
+
+@pytest.mark.parametrize("query", ["hourly_grid"])
+def test_hours_are_not_shuffled_once_per_request(spark, data, monkeypatch, query):
+    monkeypatch.setattr(rq, "ROWS_A_TASK", 100, raising=False)
+    plan = getattr(reports, query)(spark, data)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(request_id#\d+L?, (zone|location_name|hour_ts)#", plan)
