@@ -52,6 +52,19 @@ def test_documents_that_were_not_learned_from(spark):
     assert sum((r["score"] >= 0.3) == (r["quality"] == 1) for r in found) >= 0.97 * len(found)
 
 
+def test_all_pairs_of_labelled_documents_count(spark):
+    docs = _made_up(spark)
+    model = quality.learn(docs.drop("quality"), docs.select("doc_id", "quality"))
+    rows = docs.collect()
+    x, good = quality.measure(pa.array([r["text"] for r in rows])), np.array([r["quality"] == 1 for r in rows])
+    assert np.allclose(model.mean, x.mean(0)) and np.allclose(model.spread, np.maximum(x.std(0), 1e-9))
+    x = np.clip((x - model.mean) / model.spread, -quality.FARTHEST, quality.FARTHEST)
+    apart = (x[good][:, None] - x[~good][None]).reshape(-1, x.shape[1])  # each good document against each poor one
+    odds = np.exp(-apart @ model.weight)
+    assert np.allclose(odds @ apart / len(odds), 1e-3 * model.weight, atol=1e-5)  # no other weights make the odds smaller
+    assert np.isclose((x @ model.weight < model.cut).mean(), (~good).mean(), atol=2 / len(rows))
+
+
 def test_odd_rows(spark, odd_docs):
     docs = _made_up(spark)
     labels = docs.select("doc_id", "quality")

@@ -1,16 +1,18 @@
 """Quality scores learned from preferences between pairs of documents.
 
 In each pair one document is labelled good and the other poor. The Bradley-Terry
-model says that the good one wins with a probability given by the difference of
-both scores; a score is a weighted sum of a document's measures, so the weights
-follow from a logistic regression on differences of measures. Pairs tell which
-document is better, not which is good enough. That is set by a quantile of the
+model says that the odds of the poor one to win are exp(its score - the good one's
+score); a score is a weighted sum of a document's measures. The weights make the
+mean of these odds over all pairs smallest. That mean is a product of two sums,
+one over good and one over poor documents, so all pairs count although none is
+formed, and each step of the search adds up one pass over the labelled documents.
+Pairs tell which document is better, not which is good enough. That is set by a quantile of the
 scores: as large a share of the labelled documents lies below it as is labelled poor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxspark.llm.select_ids import select_ids
 from wxspark.llm.words import shingles, split_words
+from wxspark.sources.staging import settle
 
 #: Measures of a text, in the order of the columns of ``measure``.
 MEASURES = (
@@ -89,8 +91,11 @@ class Model:
     weight: np.ndarray
     cut: float = 0.0
 
+    def scaled(self, measures: np.ndarray) -> np.ndarray:
+        return np.clip((measures - self.mean) / self.spread, -FARTHEST, FARTHEST)
+
     def raw(self, measures: np.ndarray) -> np.ndarray:
-        return np.clip((measures - self.mean) / self.spread, -FARTHEST, FARTHEST) @ self.weight
+        return self.scaled(measures) @ self.weight
 
     def score(self, measures: np.ndarray, threshold: float) -> np.ndarray:
         """Scores from 0 to 1; ``threshold`` is that of a document that is just good enough. Texts without words score 0."""
@@ -98,41 +103,88 @@ class Model:
         return np.where(measures.any(1), 1 / (1 + np.exp(-np.clip(raw, -500, 500))), 0.0)
 
 
-def train(measures: np.ndarray, good: np.ndarray, pairs: int = 20_000, penalty: float = 1e-3, steps: int = 12, seed: int = 5) -> Model | None:
-    """Fit the weights to ``pairs`` random pairs of a good and a poor document; None unless there are both."""
-    if good.all() or not good.any():
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
+
+
+def _totals(known: DataFrame, terms: Callable[[np.ndarray, bool], np.ndarray]) -> np.ndarray:
+    """Sums of ``terms`` over all poor (row 0) and all good documents (row 1); each task sends only its own sums."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for batch in batches:
+            good, measures = batch.column(1).to_numpy(zero_copy_only=False) == 1, _matrix(batch.column(0))
+            sums = sums + np.stack([terms(measures[good == kind], kind) for kind in (False, True)])
+        if np.ndim(sums):
+            yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()], pa.list_(pa.float64()))], ["sums"])
+
+    parts = [r["sums"] for r in known.select("measures", "good").mapInArrow(convert, "sums array<double>").collect()]
+    return np.sum(parts, 0).reshape(2, -1) if parts else np.zeros((2, 1))
+
+
+def _moments(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The sums of the weights, of the weighted rows, and of their weighted products, in one row."""
+    heavy = x * weight[:, None]
+    return np.concatenate([[weight.sum()], heavy.sum(0), (heavy.T @ x).ravel()])
+
+
+def train(known: DataFrame, penalty: float = 1e-3, steps: int = 30) -> Model | None:
+    """Fit the weights to all pairs of a good and a poor document of ``known`` (measures, good); None unless there are both."""
+    size = len(MEASURES)
+    plain = _totals(known, lambda x, good: np.concatenate([[len(x)], x.sum(0)]))
+    if not plain[:, 0].all():
         return None
-    model = Model(measures.mean(0), np.maximum(measures.std(0), 1e-9), np.eye(measures.shape[1]))
-    scaled, rng = model.raw(measures), np.random.default_rng(seed)
-    apart = scaled[rng.choice(np.flatnonzero(good), pairs)] - scaled[rng.choice(np.flatnonzero(~good), pairs)]
-    weight = np.zeros(scaled.shape[1])
-    for _ in range(steps):  # Newton's method on the mean logistic loss
-        lost = 1 / (1 + np.exp(apart @ weight))  # the chance that the poor document wins
-        slope = penalty * weight - lost @ apart / pairs
-        curve = penalty * np.eye(len(weight)) + (apart * (lost * (1 - lost))[:, None]).T @ apart / pairs
-        weight = weight - np.linalg.solve(curve, slope)
-    return Model(model.mean, model.spread, weight, float(np.quantile(scaled @ weight, 1 - good.mean())))
+    count = plain[:, 0].sum()
+    mean = plain[:, 1:].sum(0) / count
+    spread = np.sqrt(_totals(known, lambda x, good: ((x - mean) ** 2).sum(0)).sum(0) / count)
+    model = Model(mean, np.maximum(spread, 1e-9), np.zeros(size))
+    weight, best, step = model.weight, np.inf, np.zeros(size)
+    for _ in range(steps):  # Newton's method on the mean odds, with shorter steps where one leads up
+        def odds(x: np.ndarray, good: bool, at: np.ndarray = weight + step) -> np.ndarray:
+            x = model.scaled(x)
+            return _moments(x, np.exp(np.clip(x @ at * (-1 if good else 1), -300, 300)))
+
+        sums, at = _totals(known, odds), weight + step
+        mean_odds = np.prod(sums[:, 0] / plain[:, 0])
+        loss = mean_odds + penalty / 2 * at @ at
+        if loss > best:
+            step = step / 2
+            continue
+        near, weight, best = best - loss < 1e-9, at, loss
+        means = sums[:, 1:size + 1] / sums[:, :1]
+        slope = means[0] - means[1]
+        curve = np.outer(slope, slope) + sum(s[size + 1:].reshape(size, size) / s[0] - np.outer(m, m) for s, m in zip(sums, means))
+        step = -np.linalg.solve(mean_odds * curve + penalty * np.eye(size), mean_odds * slope + penalty * weight)
+        if near:
+            break
+    model = Model(model.mean, model.spread, weight)
+    return Model(model.mean, model.spread, weight, _cut(known, model, plain[0, 0] / count))
+
+
+def _cut(known: DataFrame, model: Model, poor: float) -> float:
+    """The score below which the share ``poor`` of all labelled documents lies."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.raw(_matrix(batch.column(0))))], ["raw"])
+
+    # Off by a millionth of the documents at most.
+    return known.select("measures").mapInArrow(convert, "raw double").agg(F.percentile_approx("raw", float(poor), 1_000_000)).first()[0]
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_label: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> Model | None:
-    """Train on up to ``per_label`` labelled documents of either kind, picked by a hash of their id.
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model | None:
+    """Train on all labelled documents.
 
     ``labels`` has ``id_col`` and quality (0 or 1). Other values and nulls are
     ignored, and so are documents labelled both ways and texts without words. Only
-    measures reach the driver. None if either kind is missing.
+    sums of measures reach the driver. None if either kind is missing.
     """
     known = labels.where("quality in (0, 1)").groupBy(labels[id_col].alias("id")).agg(F.min("quality").alias("good"), F.max("quality").alias("other"))
-    known = known.where("id is not null and good = other").select("id", "good", F.xxhash64(F.col("id").cast("string")).alias("key"))
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    have = rows.where("text is not null").select("id").join(known, "id")
-    picked = [r for kind in (0, 1) for r in have.where(F.col("good") == kind).orderBy("key", "id").limit(per_label).collect()]
-    if not picked:
-        return None
-    kinds = {r["id"]: r["good"] == 1 for r in picked}
-    chosen = docs.sparkSession.createDataFrame([(i,) for i in kinds], rows.select("id").schema)
-    found = _measured(select_ids(rows, chosen, "id")).orderBy("id").collect()  # 2 * per_label short rows
-    found = [r for r in found if any(r["measures"])]
-    return train(np.array([r["measures"] for r in found]).reshape(-1, len(MEASURES)), np.array([kinds[r["id"]] for r in found], bool))
+    known = known.where("id is not null and good = other").select("id", F.col("good").cast("int").alias("good"))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null")
+    # Measured before the join, which then moves a few numbers instead of texts.
+    found = _measured(rows).where(F.exists("measures", lambda x: x != 0)).join(known, "id")
+    return train(settle(found.select("measures", "good")))
 
 
 def _measured(rows: DataFrame) -> DataFrame:
