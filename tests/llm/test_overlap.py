@@ -100,3 +100,13 @@ def test_frequent_lines_are_dealt_to_many_tasks(spark, monkeypatch):
     whole = found()
     monkeypatch.setattr(repeats, "FREQUENT", 1_000_000)
     assert whole == found() and len(whole) == 39  # the last two lines of a document touch
+
+
+def test_units_that_occur_once_are_left_out_before_the_join(spark):
+    texts = [f"The same line in all\n{' '.join(words(random.Random(i), 60))}" for i in range(30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    units = repeats._units(rows)
+    again = units.groupBy("digest").count().where("count > 1")
+    marked = sorted(tuple(r) for r in repeats._units(rows, repeats._marks(again)).collect())
+    assert marked == sorted(tuple(r) for r in units.join(again, "digest").select(*units.columns).collect())
+    assert 60 == len(marked) < units.count()

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,6 +31,8 @@ REACH = 12
 FREQUENT = 1000
 #: Tasks among which the units of a frequent digest are dealt.
 PARTS = 64
+#: Digests are marked as repeated by this many of their last bits (27: 16 MB of marks).
+MARK_BITS = 27
 
 
 def _cuts(words: Words) -> np.ndarray:
@@ -43,12 +46,24 @@ def _cuts(words: Words) -> np.ndarray:
     return new
 
 
-def _units(rows: DataFrame) -> DataFrame:
+def _marks(digests: DataFrame) -> Broadcast[np.ndarray]:
+    """One bit for each group of digests with equal last bits: whether ``digests`` has one of the group."""
+    group = F.col("digest").bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1
+    found = digests.groupBy(F.bitmap_bucket_number(group).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(group)).alias("bits"))
+    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    for row in found.toLocalIterator():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["at"] - 1) * len(bits):][:len(bits)] = bits
+    return digests.sparkSession.sparkContext.broadcast(marks)
+
+
+def _units(rows: DataFrame, marks: Broadcast[np.ndarray] | None = None) -> DataFrame:
     """Whole lines, and the pieces of lines: doc, place, size and digest.
 
     A place holds the words before the unit (upper half) and the characters before
     it, a size the words and characters of the unit. Digests of lines are odd, those
-    of pieces even. Most units are sent to other machines twice, so rows are kept short.
+    of pieces even. All units are sent to other machines, so rows are kept short. With
+    ``marks``, units whose digest is not marked are left out.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +83,12 @@ def _units(rows: DataFrame) -> DataFrame:
                     begin = words.start[first]
                     at = (first - words.row[row] << 32) + begin
                     span = (size << 32) + words.end[first + size - 1] - begin
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[words.first + row]), pa.array(at), pa.array(span), pa.array(digest.view(np.int64))], ["doc", "at", "size", "digest"])
+                    columns = [ids[words.first + row], at, span, digest.view(np.int64)]
+                    if marks:
+                        group = digest & np.uint64((1 << MARK_BITS) - 1)
+                        marked = marks.value[group >> np.uint64(3)] >> (group & np.uint64(7)).astype(np.uint8) & 1 > 0
+                        columns = [c[marked] for c in columns]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "at", "size", "digest"])
 
     return rows.mapInArrow(convert, "doc long, at long, size long, digest long")
 
@@ -81,18 +101,19 @@ def _low(x: Column) -> Column:
     return x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
 
 
-def _repeated(units: DataFrame) -> DataFrame:
+def _repeated(rows: DataFrame) -> DataFrame:
     """Units that are not the first with their digest: doc, line, word, last, begin, end, and first (doc, word, begin, last) of the first one.
 
     A digest of which there are more than FREQUENT per million is dealt to PARTS
     tasks. At most a million / FREQUENT digests are that frequent, so they are sent to all tasks.
+    Most units occur once; nearly all of these are left out before units are joined with the first ones.
     """
-    earliest = units.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1")
+    earliest = _units(rows).groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first")).where("times > 1")
     earliest = settle(earliest.select("digest", "times", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")))
     total = earliest.agg(F.sum("times")).first()[0] or 0
     is_frequent = F.col("times") > total * FREQUENT // 1_000_000
     frequent = earliest.where(is_frequent).select("digest", F.lit(True).alias("frequent"))
-    units = units.join(F.broadcast(frequent), "digest", "left").withColumn("deal", F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "at"), F.lit(PARTS))).otherwise(0).cast("int"))
+    units = _units(rows, _marks(earliest)).join(F.broadcast(frequent), "digest", "left").withColumn("deal", F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "at"), F.lit(PARTS))).otherwise(0).cast("int"))
     deals = F.when(is_frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
     again = units.drop("frequent").join(earliest.select("digest", "first_doc", "first_at", F.explode(deals).alias("deal")), ["digest", "deal"])
     again = again.where((F.col("doc") != F.col("first_doc")) | (F.col("at") != F.col("first_at")))
@@ -173,7 +194,7 @@ def find_repeats(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id", t
     """
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("string").alias("text"))
     runs = _joined(
-        _repeated(_units(rows)), ["doc", "line"], F.min(F.struct("word", "first"))["first"].alias("first"), F.max(F.struct("last", "first"))["first"].alias("final"),
+        _repeated(rows), ["doc", "line"], F.min(F.struct("word", "first"))["first"].alias("first"), F.max(F.struct("last", "first"))["first"].alias("final"),
         F.mode("first.doc", True).alias("main"), F.collect_list("first").alias("every"))
     runs = runs.where(F.col("line") | (F.col("last") - F.col("word") >= min_words))
     runs = runs.withColumn("source", F.array_min(F.filter("every", lambda x: x["doc"] == F.col("main")))).drop("main", "every").checkpoint()
