@@ -32,7 +32,7 @@ def test_no_task_makes_the_rows_of_all_requests(spark, data, monkeypatch, query)
     assert sum(made) == 60 * 20 and max(made) <= 400
 
 
-@pytest.mark.parametrize("query", ["hourly_grid", "wind_pressure_pairs", "samples_by_hour", "temperature_series", "dry_day", "precip_by_hour"])
+@pytest.mark.parametrize("query", ["hourly_grid", "wind_pressure_pairs", "samples_by_hour", "temperature_series", "dry_day", "precip_by_hour", "humidity_stack"])
 def test_hours_are_not_shuffled_once_per_request(spark, data, monkeypatch, query):
     monkeypatch.setattr(rq, "ROWS_A_TASK", 100, raising=False)
     plan = getattr(reports, query)(spark, data)._jdf.queryExecution().executedPlan().toString()
