@@ -37,3 +37,9 @@ def test_hours_are_not_shuffled_once_per_request(spark, data, monkeypatch, query
     monkeypatch.setattr(rq, "ROWS_A_TASK", 100, raising=False)
     plan = getattr(reports, query)(spark, data)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(request_id#\d+L?, (zone|location_name|hour_ts)#", plan)
+
+
+def test_the_daily_report_stacks_humidity_without_shuffling_the_grid(spark, data):
+    plan = reports.daily_report(spark, data)._jdf.queryExecution().executedPlan().toString()
+    stacks = re.findall(r"Sort \[[^\n]*location_name#\d+ DESC[^\n]*\n([^\n]*)", plan)
+    assert stacks and not any("Exchange" in below for below in stacks)
