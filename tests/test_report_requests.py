@@ -43,3 +43,22 @@ def test_the_daily_report_stacks_humidity_without_shuffling_the_grid(spark, data
     plan = reports.daily_report(spark, data)._jdf.queryExecution().executedPlan().toString()
     stacks = re.findall(r"Sort \[[^\n]*location_name#\d+ DESC[^\n]*\n([^\n]*)", plan)
     assert stacks and not any("Exchange" in below for below in stacks)
+
+
+def test_a_request_finds_its_rows_in_few_tasks(spark, monkeypatch):
+    """Made up: 20 days of 48 readings, and a request for each of them."""
+    monkeypatch.setattr(rq, "ROWS_A_TASK", 40)
+    scan = spark.range(20 * 48).selectExpr("id", "concat('L', id % 7) location_name", "timestamp_seconds(1767571200 + id * 1800) fetched_at", "timestamp_seconds(id) observed_at")
+    asked = [(i, "", [], "UTC", (START + timedelta(days=i)).date(), START + timedelta(days=99), None) for i in range(20)]
+    requests = spark.createDataFrame(asked, "request_id long, location string, selected array<string>, tz string, day date, now timestamp, row_limit int")
+    made = reports.RequestReports(spark, scan, requests).rows.select("request_id").rdd.glom().collect()
+    tasks = [sum(any(r.request_id == i for r in part) for part in made) for i in range(20)]
+    assert len(made) >= 20 and sum(map(len, made)) == 20 * 46 and max(tasks) <= 4
+
+
+def test_tasks_are_counted_without_shuffling_the_rows(spark):
+    rows = spark.range(100).selectExpr("id", "concat('L', id % 7) location_name")
+    requests = spark.createDataFrame([(1, ""), (2, ""), (3, "L1")], "request_id long, location string")
+    met = rq.times_asked(rows, requests, ["location"])
+    assert met.agg({"_times": "sum"}).first()[0] == 2 * 100 + 15
+    assert "hashpartitioning(location_name" not in met._jdf.queryExecution().executedPlan().toString()
